@@ -168,3 +168,44 @@ def stale_updates(spark: SparkSession, root: str) -> DataFrame:
     return j.where(F.col("last_update_id") <= F.col("open_update_id")).select(
         "file_name", "ticker", "side", "price", "last_update_id", "open_update_id", "quantity"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what some of the jobs above return; tests compare the jobs with it.
+TOP_OF_BOOK_SQL = """
+WITH lv AS (
+  SELECT * FROM (SELECT ticker, side, price, quantity, last_update_id,
+                        row_number() OVER (PARTITION BY ticker, side, price
+                                           ORDER BY last_update_id DESC, recv_ts DESC) AS rn
+                 FROM book_levels) WHERE rn = 1 AND quantity > 0)
+SELECT ticker, side, CAST(pos AS INTEGER) AS rank, price, quantity, last_update_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, side
+                               ORDER BY CASE WHEN side = 'BID' THEN -price ELSE price END) AS pos
+  FROM lv) WHERE pos <= 20
+"""
+
+SPLIT_SIDES_SQL = """
+WITH f AS (
+  SELECT file_name,
+         count(*) FILTER (WHERE upper(side) = 'ASK') AS ask_rows,
+         count(*) FILTER (WHERE upper(side) = 'BID') AS bid_rows,
+         count(*) FILTER (WHERE side IS NULL OR upper(side) NOT IN ('ASK', 'BID')) AS dropped_count
+  FROM depth_files GROUP BY file_name)
+SELECT file_name, 'ASK' AS side_norm, ask_rows AS row_count, dropped_count FROM f WHERE ask_rows > 0
+UNION ALL
+SELECT file_name, 'BID' AS side_norm, bid_rows AS row_count, dropped_count FROM f WHERE bid_rows > 0
+"""
+
+UPDATE_FILE_MANIFEST_SQL = """
+WITH f AS (
+  SELECT ticker, file_name, count(*) AS row_count, min(last_update_id) AS min_update_id,
+         max(last_update_id) AS max_update_id
+  FROM depth_files
+  WHERE starts_with(file_name, 'l2_' || ticker || '_') AND ends_with(file_name, '.feather')
+  GROUP BY ticker, file_name)
+SELECT ticker, file_name, CAST(row_number() OVER w AS INTEGER) AS load_order, row_count, min_update_id,
+       max_update_id,
+       coalesce(min_update_id < max(max_update_id) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                false) AS late
+FROM f WINDOW w AS (PARTITION BY ticker ORDER BY file_name)
+"""
