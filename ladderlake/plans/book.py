@@ -209,3 +209,41 @@ SELECT ticker, file_name, CAST(row_number() OVER w AS INTEGER) AS load_order, ro
                 false) AS late
 FROM f WINDOW w AS (PARTITION BY ticker ORDER BY file_name)
 """
+
+
+def book_snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Levels where a later exchange snapshot disagrees with the book maintained from the depth feed.
+
+    For every valid snapshot but each ticker's seed, each listed level is looked
+    up as of the snapshot's update id in the history built from the depth feed
+    (the version with the greatest id not above it).  The lookup is an ordered
+    as-of per level, split into chunks so a hot level is not one task.
+    """
+    from ladderlake.operators.sequence import with_last_reference
+
+    valid = valid_snapshots(spark, root)
+    seeds = snapshots.seed_snapshots(valid).select("ticker", F.col("last_update_id").alias("_seed_id")).distinct()
+    later = valid.join(seeds, "ticker").where(F.col("last_update_id") != F.col("_seed_id")).drop("_seed_id")
+    levels = snapshots.snapshot_levels(later)
+    w = Window.partitionBy("ticker", "last_update_id", "side", "price").orderBy("snapshot_ts", "level_no")
+    levels = levels.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1)
+    probes = levels.select(*LEVEL_KEY, "last_update_id", F.col("quantity").alias("snapshot_quantity"),
+                           F.lit(1).alias("_rank"), F.lit(None).cast("decimal(18,8)").alias("_vq"))
+    versions = history_from_depth_feed(spark, root).select(
+        *LEVEL_KEY, "last_update_id", F.lit(None).cast("decimal(18,8)").alias("snapshot_quantity"),
+        F.lit(0).alias("_rank"), F.col("quantity").alias("_vq"))
+    both = probes.unionByName(versions)
+    looked = with_last_reference(both, LEVEL_KEY, ["last_update_id", "_rank"], F.col("_rank") == 0,
+                                 ["last_update_id", "_vq"], F.col("last_update_id"))
+    p = looked.where(F.col("_rank") == 1)
+    diff = p.where(F.col("_no_ref") | (F.col("_ref._vq") != F.col("snapshot_quantity")))
+    return diff.select(
+        "ticker", F.col("last_update_id").alias("snapshot_update_id"), "side", "price", "snapshot_quantity",
+        F.when(~F.col("_no_ref"), F.col("_ref._vq")).alias("book_quantity"),
+        F.when(~F.col("_no_ref"), F.col("_ref.last_update_id")).alias("book_update_id"),
+    )
+
+
+def best_quotes_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Best bid, best ask and spread of each ticker at every minute of the stored history."""
+    return book_ops.best_quotes_by_minute(_read(spark, root, "level_history"))
