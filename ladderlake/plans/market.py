@@ -70,3 +70,8 @@ def sample_depth_bucket(spark: SparkSession, root: str, every_seconds: int = 300
 def depth_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Breaks in each connection's depth-update chain."""
     return sampling.depth_sequence_gaps(judged_messages(spark, root, ["depth"]))
+
+
+def sample_depth_min_gap(spark: SparkSession, root: str, every_seconds: int = 300) -> DataFrame:
+    """Depth messages kept when at least ``every_seconds`` passed since the ticker's last kept one."""
+    return sampling.sample_depth_min_gap(messages.routed(judged_messages(spark, root, ["depth"])), every_seconds)
