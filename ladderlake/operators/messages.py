@@ -41,6 +41,9 @@ ROUTES = [
 ]
 FEEDS = [feed for _, feed in ROUTES]
 
+# How long a stream remembers a landing sequence number to drop late copies of it.
+COPY_HORIZON = "1 hour"
+
 
 def distinct_landed(messages: DataFrame) -> DataFrame:
     """Count each landed row once.
@@ -50,7 +53,8 @@ def distinct_landed(messages: DataFrame) -> DataFrame:
     Re-sent messages (same value, new ``recv_seq``) stay separate.
     """
     if messages.isStreaming:
-        return messages.withWatermark("recv_ts", "10 minutes").dropDuplicates(["recv_seq", "recv_ts"])
+        # Copies share recv_ts, so a copy is dropped as long as it lands within the horizon.
+        return messages.withWatermark("recv_ts", COPY_HORIZON).dropDuplicatesWithinWatermark(["recv_seq"])
     return messages.dropDuplicates(["recv_seq"])
 
 
@@ -183,7 +187,8 @@ def route_of(token: Column) -> Column:
     return expr
 
 
-def judge_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+def judge_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str] | None = None,
+                   distinct: bool = True) -> DataFrame:
     """Parse, route and judge landed messages.
 
     Returns one row per distinct landed message (restricted to those that could
@@ -192,7 +197,9 @@ def judge_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str]
     ``data_T`` (for event times) and one struct of typed fields per wanted feed.
     """
     wanted = feeds or FEEDS
-    df = distinct_landed(prefilter(messages, feeds))
+    df = prefilter(messages, feeds)
+    if distinct:
+        df = distinct_landed(df)
     df = df.withColumn("_v", F.expr("try_parse_json(value)"))
     envelope_ok = (
         F.col("_v").isNotNull()
