@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlake.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEVEL_KEY
-from ladderlake.settings import open_end
+from ladderlake.settings import materialize, open_end
 
 # Rows per (level, chunk) window partition before a level is split.
 TARGET_ROWS_PER_CHUNK = 1_000_000
@@ -38,7 +38,7 @@ def _min_struct_where(cond: Column, *fields: Column) -> Column:
     return F.min(F.when(cond, F.struct(*fields)))
 
 
-def version_chain(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK) -> DataFrame:
+def version_chain(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK, stored_input: bool = False) -> DataFrame:
     """Apply the history rule to seeds and update rows of many levels at once.
 
     ``rows`` has the level key, ``last_update_id``, ``quantity``, ``from_ts`` (the
@@ -47,9 +47,13 @@ def version_chain(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK) ->
 
     Returns the kept rows (every seed and every version-opening update) with
     ``scd_to_date`` (next kept row's ``from_ts`` or the open marker) and
-    ``next_update_id`` (that row's id, null when open).
+    ``next_update_id`` (that row's id, null when open).  The input is read by
+    several branches, so it is materialized first unless ``stored_input`` says
+    it already comes straight from stored tables.
     """
     key = LEVEL_KEY
+    if not stored_input:
+        rows = materialize(rows)
     stats = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("last_update_id").alias("_min_id"),
@@ -136,13 +140,14 @@ def _as_chain_rows(seeds: DataFrame, updates: DataFrame) -> DataFrame:
     return s.unionByName(u)
 
 
-def merge_batch(seeds: DataFrame, updates: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK) -> DataFrame:
+def merge_batch(seeds: DataFrame, updates: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK,
+                stored_input: bool = False) -> DataFrame:
     """Run one batch of update rows against open seeds.
 
     Returns kept rows in history columns plus ``is_seed`` and ``next_update_id``:
     seeds carry their (possibly new) end, updates are the versions they open.
     """
-    chain = version_chain(_as_chain_rows(seeds, updates), target_rows)
+    chain = version_chain(_as_chain_rows(seeds, updates), target_rows, stored_input)
     return chain.select(*HISTORY_COLUMNS[:-1], "scd_to_date", "is_seed", "next_update_id")
 
 

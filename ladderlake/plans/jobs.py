@@ -211,7 +211,9 @@ def load_update_files(spark: SparkSession, root: str) -> DataFrame:
     Equivalent to merging files one at a time, but each merge round takes, for
     every level, the longest stretch of files whose ids rise, so the number of
     rounds is the largest number of out-of-order files seen by any single level.
-    Every round reads the open versions written by the previous one.
+    Every round reads the open versions written by the previous one and runs the
+    history rule only on the levels its rows touch; the other open versions are
+    carried over unchanged.
     """
     use_utc(spark)
     run = run_dir(spark, "update_load")
@@ -231,26 +233,30 @@ def load_update_files(spark: SparkSession, root: str) -> DataFrame:
 
     rounds = staged.agg(F.max("run_no")).first()[0]
     rounds = -1 if rounds is None else rounds
+    is_open = F.col("scd_to_date") == open_end()
     for k in range(rounds + 1):
         current = sinks.read_written(spark, f"{run}/history/open/round={k}")
         batch = staged.where(F.col("run_no") == k)
-        merged = history.merge_batch(current, batch.select(*BOOK_COLUMNS))
+        touched = batch.select(*LEVEL_KEY).distinct()
+        merged = history.merge_batch(current.join(touched, LEVEL_KEY, "left_semi"), batch.select(*BOOK_COLUMNS),
+                                     stored_input=True)
         sinks.write_plain(merged, f"{run}/_merged/round={k}")
         merged = sinks.read_written(spark, f"{run}/_merged/round={k}")
-        is_open = F.col("scd_to_date") == open_end()
-        sinks.write_plain(merged.where(~is_open).select(*HISTORY_COLUMNS), f"{run}/history/closed/round={k}")
-        sinks.write_plain(merged.where(is_open).select(*HISTORY_COLUMNS), f"{run}/history/open/round={k + 1}")
-        sinks.write_plain(_file_log(merged, batch), f"{run}/log/round={k}")
+        untouched = current.join(touched, LEVEL_KEY, "left_anti").select(*HISTORY_COLUMNS)
+        sinks.write_plain(untouched.unionByName(merged.where(is_open).select(*HISTORY_COLUMNS)),
+                          f"{run}/history/open/round={k + 1}")
 
-    book = book_ops.upsert_book(_read(spark, root, "book_levels"), rows)
+    final = sinks.read_written(spark, f"{run}/history/rest").unionByName(
+        sinks.read_written(spark, f"{run}/history/open/round={rounds + 1}"))
+    if rounds >= 0:
+        merged_all = sinks.read_written(spark, f"{run}/_merged")
+        sinks.write_plain(merged_all.where(~is_open).select(*HISTORY_COLUMNS), f"{run}/history/closed")
+        sinks.write_plain(_file_log(merged_all, staged), f"{run}/log")
+        final = final.unionByName(sinks.read_written(spark, f"{run}/history/closed"))
+    book = book_ops.upsert_book(_read(spark, root, "book_levels"), staged.select(*BOOK_COLUMNS, "file_name"))
     sinks.write_plain(book, f"{run}/book")
     sinks.write_plain(loaded.select("ticker", "file_name").distinct().withColumn("done_at", F.current_timestamp()),
                       f"{run}/_done")
-    final = sinks.read_written(spark, f"{run}/history/rest").unionByName(
-        sinks.read_written(spark, f"{run}/history/open/round={rounds + 1}")
-    )
-    if rounds >= 0:
-        final = final.unionByName(sinks.read_written(spark, f"{run}/history/closed").select(*HISTORY_COLUMNS))
     return final.select(*HISTORY_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,3 +54,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/ladderlake/checkpoints")
     return f"{shared_dir(spark)}/ladderlake/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same expensive input in several branches (the
+    chunked window, its per-chunk summary and their join): the input is then
+    computed once, and a lost executor recomputes from storage, not from the raw
+    tables.  Without a shared folder the plan is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        path = df.sparkSession.conf.get(WORK_DIR_CONF, None)
+        if not path:
+            return df
+        sc.setCheckpointDir(f"{path.rstrip('/')}/ladderlake/checkpoints")
+    return df.checkpoint(eager=True)

@@ -16,13 +16,13 @@ ever written into a folder the same batch reads.
 
 from __future__ import annotations
 
-import ladderlake
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import ladderlake
 from ladderlake.operators import book as book_ops
 from ladderlake.operators import history, updates
-from ladderlake.schemas import BOOK_COLUMNS, HISTORY_COLUMNS
+from ladderlake.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEVEL_KEY
 from ladderlake.settings import open_end, use_utc
 from ladderlake.sources import sinks
 from ladderlake.sources.tables import stream_table
@@ -64,12 +64,15 @@ def merge_into_state(spark: SparkSession, state: str, files: DataFrame, epoch: i
     rows = updates.update_rows(files)
     sinks.write_plain(rows, f"{state}/_staged/epoch={epoch}")
     rows = spark.read.parquet(f"{state}/_staged/epoch={epoch}")
-    merged = history.merge_batch(current, rows.select(*BOOK_COLUMNS))
+    touched = rows.select(*LEVEL_KEY).distinct()
+    merged = history.merge_batch(current.join(touched, LEVEL_KEY, "left_semi"), rows.select(*BOOK_COLUMNS))
     sinks.write_plain(merged, f"{state}/_merged/epoch={epoch}")
     merged = spark.read.parquet(f"{state}/_merged/epoch={epoch}")
     is_open = F.col("scd_to_date") == open_end()
+    untouched = current.join(touched, LEVEL_KEY, "left_anti").select(*HISTORY_COLUMNS)
     sinks.write_plain(merged.where(~is_open).select(*HISTORY_COLUMNS), f"{state}/closed/epoch={epoch}")
-    sinks.write_plain(merged.where(is_open).select(*HISTORY_COLUMNS), f"{state}/open/epoch={epoch}")
+    sinks.write_plain(untouched.unionByName(merged.where(is_open).select(*HISTORY_COLUMNS)),
+                      f"{state}/open/epoch={epoch}")
     sinks.write_plain(book_ops.upsert_book(book, rows), f"{state}/book/epoch={epoch}")
     log = rows.groupBy("ticker", "file_name").agg(F.count(F.lit(1)).alias("rows")).select(
         F.current_timestamp().alias("ts"), F.lit("INFO").alias("level"), F.lit(ladderlake.__version__).alias("version"),
