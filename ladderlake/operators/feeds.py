@@ -167,3 +167,11 @@ def funding_rates(judged: DataFrame) -> DataFrame:
         from_epoch_ms(f"{m}.event_ms").alias("event_ts"),
         "recv_ts",
     )
+
+
+def union_feeds(*frames: DataFrame) -> DataFrame:
+    """Bag union of feed frames by column name; columns missing from a frame are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -27,3 +27,18 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_table_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a stored book, history or log table from a relational database.
+
+    With ``partition_column`` (for example ``last_update_id``) and its bounds the
+    read is split into ``num_partitions`` parallel range queries instead of one.
+    """
+    props = dict(properties or {})
+    if partition_column is not None:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)
