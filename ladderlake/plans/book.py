@@ -247,3 +247,12 @@ def book_snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def best_quotes_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """Best bid, best ask and spread of each ticker at every minute of the stored history."""
     return book_ops.best_quotes_by_minute(_read(spark, root, "level_history"))
+
+LOCAL_EVENT_TIMES_SQL = """
+SELECT event_ms, make_timestamp(event_ms * 1000) AS event_ts,
+       strftime(timezone('America/New_York', CAST(make_timestamp(event_ms * 1000) AS TIMESTAMPTZ)),
+                '%Y-%m-%d %H:%M:%S.%f') AS ts_e_est,
+       strftime(timezone('Europe/Berlin', CAST(make_timestamp(event_ms * 1000) AS TIMESTAMPTZ)),
+                '%Y-%m-%d %H:%M:%S.%f') AS ts_e_cet
+FROM (SELECT DISTINCT event_ms FROM depth_files WHERE event_ms IS NOT NULL)
+"""

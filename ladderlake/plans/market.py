@@ -75,3 +75,92 @@ def depth_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
 def sample_depth_min_gap(spark: SparkSession, root: str, every_seconds: int = 300) -> DataFrame:
     """Depth messages kept when at least ``every_seconds`` passed since the ticker's last kept one."""
     return sampling.sample_depth_min_gap(messages.routed(judged_messages(spark, root, ["depth"])), every_seconds)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what some of the aggregates above return; tests compare the jobs with it.
+# Good messages: one row per landing, valid envelope, '@' in the stream, a known
+# ticker; the feed is the first case-sensitive match on the stream token.
+_GOOD_MESSAGES = r"""
+WITH landed AS (SELECT DISTINCT ON (recv_seq) * FROM market_messages),
+env AS (
+  SELECT recv_seq, recv_ts, value, json_extract_string(value, '$.stream') AS stream
+  FROM landed
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.stream') = 'VARCHAR' AND json_type(value, '$.data') = 'OBJECT'),
+routed AS (
+  SELECT e.*, upper(split_part(stream, '@', 1)) AS ticker,
+         CASE WHEN token LIKE '%depth%' THEN 'depth' WHEN token LIKE '%trade%' THEN 'trade'
+              WHEN token LIKE '%aggTrade%' THEN 'aggTrade' WHEN token LIKE '%kline%' THEN 'kline'
+              WHEN token LIKE '%forceOrder%' THEN 'forceOrder' WHEN token LIKE '%markPrice%' THEN 'markPrice' END AS feed
+  FROM (SELECT *, substr(stream, strpos(stream, '@') + 1) AS token FROM env WHERE strpos(stream, '@') > 0) e),
+good AS (SELECT r.* FROM routed r JOIN ticker_thresholds t ON r.ticker = t.ticker),
+agg_trades AS (
+  SELECT * FROM (
+    SELECT recv_seq, ticker,
+           CAST(json_extract_string(value, '$.data.p') AS DECIMAL(18,8)) AS price,
+           CAST(json_extract_string(value, '$.data.q') AS DECIMAL(18,8)) AS quantity,
+           CAST(json_extract_string(value, '$.data.p') AS DOUBLE) * CAST(json_extract_string(value, '$.data.q') AS DOUBLE) AS val_usd,
+           CAST(json_extract(value, '$.data.m') AS BOOLEAN) AS maker,
+           CAST(json_extract(value, '$.data.T') AS BIGINT) AS trade_ms,
+           CAST(json_extract(value, '$.data.a') AS BIGINT) AS agg_trade_id,
+           row_number() OVER (PARTITION BY ticker, CAST(json_extract(value, '$.data.a') AS BIGINT) ORDER BY recv_seq) AS k
+    FROM good WHERE feed = 'aggTrade') WHERE k = 1)
+"""
+
+VWAP_BY_HOUR_SQL = _GOOD_MESSAGES + """
+SELECT ticker, to_timestamp((trade_ms // 3600000) * 3600) AS hour_start,
+       CASE WHEN sum(quantity) <> 0
+            THEN CAST(sum(CAST(CAST(price AS DECIMAL(38,8)) * 100000000 AS HUGEINT)
+                              * CAST(CAST(quantity AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) AS DOUBLE)
+                 / 1e16 / CAST(sum(quantity) AS DOUBLE) END AS vwap,
+       CAST(sum(quantity) AS DOUBLE) AS volume, count(*) AS trades
+FROM agg_trades GROUP BY ticker, trade_ms // 3600000
+"""
+
+TRADE_FLOW_BY_HOUR_SQL = _GOOD_MESSAGES + """
+SELECT ticker, to_timestamp((trade_ms // 3600000) * 3600) AS hour_start,
+       coalesce(sum(val_usd) FILTER (WHERE NOT maker), 0) AS buy_usd,
+       coalesce(sum(val_usd) FILTER (WHERE maker), 0) AS sell_usd,
+       count(*) FILTER (WHERE NOT maker) AS buy_trades, count(*) FILTER (WHERE maker) AS sell_trades,
+       CASE WHEN coalesce(sum(val_usd), 0) <> 0
+            THEN (coalesce(sum(val_usd) FILTER (WHERE NOT maker), 0) - coalesce(sum(val_usd) FILTER (WHERE maker), 0))
+                 / sum(val_usd) END AS imbalance
+FROM agg_trades GROUP BY ticker, trade_ms // 3600000
+"""
+
+CLOSED_KLINES_SQL = _GOOD_MESSAGES + """
+, k AS (
+  SELECT recv_seq, ticker, json_extract_string(value, '$.data.k.i') AS interval,
+         CAST(json_extract(value, '$.data.k.t') AS BIGINT) AS open_ms, CAST(json_extract(value, '$.data.k.T') AS BIGINT) AS close_ms,
+         CAST(json_extract_string(value, '$.data.k.o') AS DOUBLE) AS open, CAST(json_extract_string(value, '$.data.k.h') AS DOUBLE) AS high,
+         CAST(json_extract_string(value, '$.data.k.l') AS DOUBLE) AS low, CAST(json_extract_string(value, '$.data.k.c') AS DOUBLE) AS close,
+         CAST(json_extract_string(value, '$.data.k.v') AS DOUBLE) AS volume, CAST(json_extract(value, '$.data.k.n') AS BIGINT) AS trade_count,
+         CAST(json_extract(value, '$.data.k.x') AS BOOLEAN) AS is_closed, CAST(json_extract(value, '$.data.E') AS BIGINT) AS event_ms
+  FROM good WHERE feed = 'kline')
+SELECT ticker, interval, make_timestamp(open_ms * 1000) AS open_ts,
+       make_timestamp(arg_max(close_ms, (event_ms, recv_seq)) * 1000) AS close_ts,
+       arg_max(open, (event_ms, recv_seq)) AS open, arg_max(high, (event_ms, recv_seq)) AS high,
+       arg_max(low, (event_ms, recv_seq)) AS low, arg_max(close, (event_ms, recv_seq)) AS close,
+       arg_max(volume, (event_ms, recv_seq)) AS volume, arg_max(trade_count, (event_ms, recv_seq)) AS trade_count,
+       count(*) AS updates, bool_or(is_closed) AS is_final
+FROM k GROUP BY ticker, interval, open_ms
+"""
+
+TRADE_CANDLES_SQL = _GOOD_MESSAGES + """
+, trades AS (
+  SELECT * FROM (
+    SELECT recv_seq, ticker,
+           CAST(json_extract_string(value, '$.data.p') AS DECIMAL(18,8)) AS price,
+           CAST(json_extract_string(value, '$.data.q') AS DECIMAL(18,8)) AS quantity,
+           CAST(json_extract_string(value, '$.data.p') AS DOUBLE) * CAST(json_extract_string(value, '$.data.q') AS DOUBLE) AS val_usd,
+           CAST(json_extract(value, '$.data.T') AS BIGINT) AS trade_ms,
+           CAST(json_extract(value, '$.data.t') AS BIGINT) AS trade_id,
+           row_number() OVER (PARTITION BY ticker, CAST(json_extract(value, '$.data.t') AS BIGINT) ORDER BY recv_seq) AS k
+    FROM good WHERE feed = 'trade') WHERE k = 1)
+SELECT ticker, to_timestamp((trade_ms // 3600000) * 3600) AS hour_start,
+       arg_min(price, (trade_ms, trade_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (trade_ms, trade_id)) AS close, CAST(sum(quantity) AS DECIMAL(38,8)) AS volume,
+       sum(val_usd) AS notional, count(*) AS trades
+FROM trades GROUP BY ticker, trade_ms // 3600000
+"""
