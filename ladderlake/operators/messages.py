@@ -198,8 +198,6 @@ def judge_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str]
     """
     wanted = feeds or FEEDS
     df = prefilter(messages, feeds)
-    if distinct:
-        df = distinct_landed(df)
     df = df.withColumn("_v", F.expr("try_parse_json(value)"))
     envelope_ok = (
         F.col("_v").isNotNull()
@@ -245,6 +243,10 @@ def judge_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str]
         "recv_seq", "recv_ts", "conn_id", "value", "stream", "ticker", "feed", "min_val_usd",
         reason.alias("reason"), "data_E", "data_T", *wanted,
     )
+    # Copies of one landing are identical, so they can be dropped after extraction:
+    # the shuffle then carries only the columns a caller keeps, not the raw JSON.
+    if distinct:
+        out = distinct_landed(out)
     return out
 
 

@@ -79,13 +79,14 @@ def update_quarantine(files: DataFrame) -> DataFrame:
 def update_rows(files: DataFrame) -> DataFrame:
     """The update rows that book and history maintenance apply.
 
-    Rows of loaded files only, typed, counted once when equal in every landed
-    column within a file, and for each level (ticker, side, numeric price) and
-    update id only the first in load order (file name, then receive time).  The
-    ranking key is a level and id, so partitions stay small even for hot levels.
+    Rows of loaded files only, typed, and for each level (ticker, side, numeric
+    price) and update id only the first in load order (file name, then receive
+    time).  Rows repeated in every column share their level and id, so the same
+    single ranking also counts them once; no separate de-duplication shuffle is
+    needed.  The ranking key is a level and id, so partitions stay small even
+    for hot levels.
     """
-    landed = in_load_set(files).dropDuplicates(LANDED_COLUMNS)
-    rows = normalized_update_rows(landed)
+    rows = normalized_update_rows(in_load_set(files))
     w = Window.partitionBy("ticker", "side", "price", "last_update_id").orderBy(
         "file_name", "recv_ts", "quantity", "price_text", "quantity_text"
     )

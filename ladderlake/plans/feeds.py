@@ -9,11 +9,16 @@ from ladderlake.settings import use_utc
 from ladderlake.sources.tables import read_table
 
 
-def judged_messages(spark: SparkSession, root: str, wanted: list[str] | None = None) -> DataFrame:
-    """Landed messages of ``root`` parsed, routed and judged (see ``operators.messages``)."""
+def judged_messages(spark: SparkSession, root: str, wanted: list[str] | None = None,
+                    distinct: bool = True) -> DataFrame:
+    """Landed messages of ``root`` parsed, routed and judged (see ``operators.messages``).
+
+    ``distinct=False`` skips dropping copies of one landing, for jobs whose own
+    de-duplication by a finer key (a trade id, an update id) already drops them.
+    """
     use_utc(spark)
     return messages.judge_messages(
-        read_table(spark, root, "market_messages"), read_table(spark, root, "ticker_thresholds"), wanted
+        read_table(spark, root, "market_messages"), read_table(spark, root, "ticker_thresholds"), wanted, distinct
     )
 
 

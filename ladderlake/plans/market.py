@@ -11,7 +11,7 @@ from ladderlake.sources.tables import read_table
 
 def trade_candles(spark: SparkSession, root: str) -> DataFrame:
     """Hourly OHLCV candles per ticker from trades."""
-    return market.trade_candles(feeds.trade_rows(judged_messages(spark, root, ["trade"])))
+    return market.trade_candles(feeds.trade_rows(judged_messages(spark, root, ["trade"], distinct=False)))
 
 
 def closed_klines(spark: SparkSession, root: str) -> DataFrame:
@@ -21,29 +21,29 @@ def closed_klines(spark: SparkSession, root: str) -> DataFrame:
 
 def vwap_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly VWAP per ticker from aggregate trades."""
-    return market.vwap_by_hour(feeds.trade_rows(judged_messages(spark, root, ["aggTrade"])))
+    return market.vwap_by_hour(feeds.trade_rows(judged_messages(spark, root, ["aggTrade"], distinct=False)))
 
 
 def trade_flow_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly buy and sell notional per ticker."""
-    return market.trade_flow_by_hour(feeds.trade_rows(judged_messages(spark, root, ["aggTrade"])))
+    return market.trade_flow_by_hour(feeds.trade_rows(judged_messages(spark, root, ["aggTrade"], distinct=False)))
 
 
 def liquidation_summary_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Liquidations per ticker, hour and type; identical messages count once."""
-    judged = market.distinct_values(messages.good(judged_messages(spark, root, ["forceOrder"])))
+    judged = market.distinct_values(messages.good(judged_messages(spark, root, ["forceOrder"], distinct=False)))
     return market.liquidation_summary_by_hour(feeds.liquidation_rows(judged))
 
 
 def funding_rate_summary(spark: SparkSession, root: str) -> DataFrame:
     """Funding rates per ticker and funding period; identical messages count once."""
-    judged = market.distinct_values(messages.good(judged_messages(spark, root, ["markPrice"])))
+    judged = market.distinct_values(messages.good(judged_messages(spark, root, ["markPrice"], distinct=False)))
     return market.funding_rate_summary(feeds.funding_rates(judged))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate notional quantiles of aggregate trades per ticker."""
-    trades = feeds.trade_rows(judged_messages(spark, root, ["aggTrade"]))
+    trades = feeds.trade_rows(judged_messages(spark, root, ["aggTrade"], distinct=False))
     return market.trade_size_quantiles(trades, read_table(spark, root, "ticker_thresholds"))
 
 
@@ -64,12 +64,13 @@ def count_batches(spark: SparkSession, root: str, n: int = 120) -> DataFrame:
 
 def sample_depth_bucket(spark: SparkSession, root: str, every_seconds: int = 300) -> DataFrame:
     """First depth message per ticker and receive-time bucket."""
-    return sampling.sample_depth_bucket(messages.routed(judged_messages(spark, root, ["depth"])), every_seconds)
+    return sampling.sample_depth_bucket(messages.routed(judged_messages(spark, root, ["depth"], distinct=False)),
+                                        every_seconds)
 
 
 def depth_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Breaks in each connection's depth-update chain."""
-    return sampling.depth_sequence_gaps(judged_messages(spark, root, ["depth"]))
+    return sampling.depth_sequence_gaps(judged_messages(spark, root, ["depth"], distinct=False))
 
 
 def sample_depth_min_gap(spark: SparkSession, root: str, every_seconds: int = 300) -> DataFrame:
