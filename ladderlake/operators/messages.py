@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions.numbers import fits_decimal, to_double
+from ladderlake.functions.numbers import fits_decimal, ladder_fits, to_double
 from ladderlake.functions.times import from_epoch_ms
 from ladderlake.operators.joins import broadcast_if_small
 
@@ -78,13 +78,6 @@ def _get(path: str, dtype: str) -> Column:
     return F.expr(f"try_variant_get(_v, '{path}', '{dtype}')")
 
 
-def _ladder_ok(ladder: Column) -> Column:
-    return F.coalesce(
-        F.forall(ladder, lambda x: (F.size(x) == 2) & fits_decimal(F.get(x, 0), True) & fits_decimal(F.get(x, 1), True)),
-        F.lit(False),
-    )
-
-
 def _feed_fields() -> dict[str, tuple[Column, Callable[[Column], Column]]]:
     """Per feed: (struct of its typed fields, test that its required fields parsed)."""
     depth = F.struct(
@@ -96,7 +89,7 @@ def _feed_fields() -> dict[str, tuple[Column, Callable[[Column], Column]]]:
         _get("$.data.a", "array<array<string>>").alias("asks"),
     )
     def depth_ok(d: Column) -> Column:
-        return d["event_ms"].isNotNull() & d["last_id"].isNotNull() & _ladder_ok(d["bids"]) & _ladder_ok(d["asks"])
+        return d["event_ms"].isNotNull() & d["last_id"].isNotNull() & ladder_fits(d["bids"]) & ladder_fits(d["asks"])
 
     def trade_struct(id_key: str) -> Column:
         return F.struct(
@@ -203,7 +196,7 @@ def judge_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str]
         F.col("_v").isNotNull()
         & F.rtrim(F.col("value")).endswith("}")
         & F.coalesce(F.expr("schema_of_variant(variant_get(_v, '$.stream'))") == F.lit("STRING"), F.lit(False))
-        & F.expr("try_variant_get(_v, '$.data', 'map<string,variant>')").isNotNull()
+        & F.expr("try_variant_get(_v, '$.data', 'struct<object_probe:int>')").isNotNull()
     )
     stream = F.expr("try_variant_get(_v, '$.stream', 'string')")
     df = df.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlake.functions.numbers import fits_decimal, plain_decimal
+from ladderlake.functions.numbers import ladder_fits, plain_decimal
 from ladderlake.functions.times import NEW_YORK, fetched_at_instant, zone_labelled_stamp, zone_offset_minutes
 from ladderlake.schemas import BOOK_COLUMNS
 from ladderlake.settings import open_end
@@ -20,13 +20,6 @@ from ladderlake.settings import open_end
 SNAPSHOT_KEY = ["ticker", "snapshot_ts", "last_update_id"]
 
 
-def _ladder_ok(ladder: Column) -> Column:
-    return F.coalesce(
-        F.forall(ladder, lambda x: (F.size(x) == 2) & fits_decimal(F.get(x, 0), True) & fits_decimal(F.get(x, 1), True)),
-        F.lit(False),
-    )
-
-
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot with its level arrays and a ``reason`` when invalid.
 
@@ -52,7 +45,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
         F.when(~F.col("_json_ok"), F.lit("bad_json"))
         .when(F.col("snapshot_ts").isNull(), F.lit("bad_fetched_at"))
         .when(F.col("last_update_id").isNull(), F.lit("bad_last_update_id"))
-        .when(~_ladder_ok(F.col("bids")) | ~_ladder_ok(F.col("asks")), F.lit("bad_levels"))
+        .when(~ladder_fits(F.col("bids")) | ~ladder_fits(F.col("asks")), F.lit("bad_levels"))
     )
     p = p.withColumn("reason", reason).drop("_json_ok")
     return p.dropDuplicates(["ticker", "fetched_at", "body"])
