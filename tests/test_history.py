@@ -125,3 +125,16 @@ def test_two_changes_in_one_millisecond_keep_a_zero_length_version(spark):
     rows = sorted((r.last_update_id, r.scd_from_date, r.scd_to_date)
                   for r in history.build_history(spark.createDataFrame([], LEVEL_HISTORY), ups).collect())
     assert rows[0] == (1, t(1), t(1))
+
+
+def test_merge_counts_and_closed_and_new_versions(spark):
+    seeds = spark.createDataFrame([seed_row(10, 1, 100, t(0)), seed_row(11, 2, 100, t(0))], LEVEL_HISTORY)
+    ups = spark.createDataFrame([update_row(10, 1, 101, t(1)), update_row(10, 3, 102, t(2)), update_row(10, 0, 103, t(3)),
+                                 update_row(11, 2, 104, t(4)), update_row(12, 5, 90, t(5))], BOOK_LEVELS)
+    merged = history.merge_batch(seeds, ups)
+    closed = sorted((float(r.price), r.last_update_id, r.scd_to_date) for r in history.closed_versions(merged).collect())
+    assert closed == [(10.0, 100, t(2))]
+    opened = sorted((float(r.price), r.last_update_id) for r in history.opened_versions(merged).collect())
+    assert opened == [(10.0, 102), (10.0, 103), (12.0, 90)]
+    counts = sorted(tuple(r) for r in history.merge_counts(merged).collect())
+    assert counts == [("TSTUSDT", "ASK", 90, 1, 0), ("TSTUSDT", "ASK", 102, 1, 1), ("TSTUSDT", "ASK", 103, 1, 0)]
