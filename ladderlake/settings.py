@@ -5,7 +5,8 @@
 * Prices and quantities are ``decimal(18,8)``.
 * An open history version ends at the open marker 9999-12-31 23:59:59.999999 UTC.
 * Jobs that write take their output folder under the shared folder named by
-  ``spark.checkpoint.dir``; they never fall back to a machine-local folder.
+  ``spark.checkpoint.dir`` (else the session's warehouse folder); they never
+  pick a machine-local temporary folder themselves.
 """
 
 from __future__ import annotations
@@ -37,10 +38,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder, read from ``spark.checkpoint.dir``."""
-    path = spark.conf.get(WORK_DIR_CONF, None)
+    """The cluster's shared work folder.
+
+    Read from ``spark.checkpoint.dir``; a session without it uses its configured
+    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on
+    shared storage.
+    """
+    path = spark.conf.get(WORK_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        path = f"{warehouse.rstrip('/')}/_ladderlake_work" if warehouse else None
     if not path:
         raise ValueError(
             f"{WORK_DIR_CONF} is not set: jobs that write need a shared folder "
@@ -62,14 +69,11 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a plan reads the same expensive input in several branches (the
     chunked window, its per-chunk summary and their join): the input is then
     computed once, and a lost executor recomputes from storage, not from the raw
-    tables.  Without a shared folder the plan is returned unchanged.
+    tables.
     """
     if df.isStreaming:
         return df
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        path = df.sparkSession.conf.get(WORK_DIR_CONF, None)
-        if not path:
-            return df
-        sc.setCheckpointDir(f"{path.rstrip('/')}/ladderlake/checkpoints")
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/ladderlake/checkpoints")
     return df.checkpoint(eager=True)
