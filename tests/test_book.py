@@ -53,3 +53,18 @@ def test_book_as_of_and_top_of_book(spark):
     assert at5 == [(10.0, 1.0), (11.0, 5.0)]
     at20 = sorted((float(r.price), float(r.quantity)) for r in book.book_as_of(hist, t(20), drop_empty=True).collect())
     assert at20 == [(11.0, 5.0)]
+
+
+def test_book_from_depth_feed_applies_rows_in_landing_order(spark, odd):
+    from ladderlake.plans import book as book_plans
+    from ladderlake.plans import feeds
+
+    seed = {(r.ticker, r.side, r.price): r for r in book_plans.seed_book(spark, odd).collect()}
+    last = dict(seed)
+    rows = sorted(feeds.depth_levels(spark, odd).collect(), key=lambda r: (r.recv_seq, r.level_no))
+    for r in rows:
+        last[(r.ticker, r.side, r.price)] = r
+    want = {(k, v.quantity_text, v.last_update_id) for k, v in last.items()}
+    got = {((r.ticker, r.side, r.price), r.quantity_text, r.last_update_id)
+           for r in book_plans.book_from_depth_feed(spark, odd).collect()}
+    assert got == want
