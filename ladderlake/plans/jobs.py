@@ -10,6 +10,8 @@ the raw input.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,15 +49,24 @@ def feed_tables(judged: DataFrame, thresholds: DataFrame) -> dict[str, DataFrame
     }
 
 
-def write_feed_tables(judged: DataFrame, thresholds: DataFrame, out: str, mode: str = "overwrite") -> None:
-    """Write each feed per ticker and hourly receive batch; empty feeds and batches write nothing."""
-    for name, df in feed_tables(judged, thresholds).items():
+def write_feed_tables(judged: DataFrame, thresholds: DataFrame, out: str, mode: str = "overwrite",
+                      concurrent_writes: int = 4) -> None:
+    """Write each feed per ticker and hourly receive batch; empty feeds and batches write nothing.
+
+    The feed writes are independent Spark jobs over the same judged input, so a
+    few are submitted at once to keep the executors busy while others commit.
+    """
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         tagged = df.withColumn("batch_start", hour_start("recv_ts")).withColumn(
             "writer_version", F.lit(ladderlake.__version__)
         )
         parts = ["batch"] if name == "quarantine" else ["ticker", "batch"]
         sinks.write_partitioned(tagged.withColumn("batch", F.date_format("batch_start", "yyyyMMddHH")),
-                                f"{out}/{name}", parts, mode)
+                                f"{out}/{name}", parts, mode, bounded_values=True)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        list(pool.map(write, feed_tables(judged, thresholds).items()))
 
 
 def feed_table_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -65,10 +76,12 @@ def feed_table_counts(spark: SparkSession, out: str) -> DataFrame:
         df = sinks.read_written(spark, f"{out}/{name}")
         if df is None:
             continue
+        # Grouping by the folder columns only lets the scan count rows from file footers.
         ticker = F.lit(None).cast("string") if name == "quarantine" else F.col("ticker")
-        c = df.groupBy(ticker.alias("ticker"), "batch_start").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("feed"), "ticker", "batch_start", "row_count"
-        )
+        c = df.groupBy(ticker.alias("ticker"), F.col("batch").cast("string").alias("batch")).agg(
+            F.count(F.lit(1)).alias("row_count"))
+        c = c.select(F.lit(name).alias("feed"), "ticker",
+                     F.to_timestamp("batch", "yyyyMMddHH").alias("batch_start"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
@@ -107,7 +120,7 @@ def large_event_exports(spark: SparkSession, root: str) -> DataFrame:
     judged = judged_messages(spark, root, ["aggTrade", "forceOrder"])
     ev = large_events(judged, _read(spark, root, "ticker_thresholds"))
     sinks.write_partitioned(ev.withColumn("window", F.date_format("window_start", "yyyyMMddHHmm")), run,
-                            ["kind", "window"])
+                            ["kind", "window"], bounded_values=True)
     return sinks.read_written(spark, run).select("kind", "recv_seq", "window_start", "ticker", "side", "price",
                                                   "val_usd", "event_ts")
 

@@ -25,13 +25,22 @@ def write_plain(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite",
+                      bounded_values: bool = False) -> None:
     """Write ``df`` with one folder per value of ``partition_by``; values without rows get no folder.
 
-    The rebalance hint lets adaptive execution gather each partition value into
-    few files while still splitting a skewed value across several tasks.
+    ``bounded_values`` says that one value holds a bounded amount of data (one
+    ticker's hour of one feed, say): rows are then hash-partitioned on the
+    folder columns, so each folder is written by one task as one file, and
+    all tasks write in parallel.  Otherwise a rebalance hint lets adaptive
+    execution split a large value across tasks and merge small ones.
     """
-    df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    if bounded_values:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, *partition_by)
+    else:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
