@@ -1,6 +1,6 @@
-"""Typed feed tables built from judged messages (see ``operators.messages``).
+"""Typed feed tables built from classified messages (see ``operators.messages``).
 
-Every function takes the output of ``judge_messages`` and keeps only good
+Every function takes the output of ``classify_messages`` and keeps only good
 messages of its feed.  They are stateless projections, so the same code runs on
 batch and streaming frames.  Re-sent copies (same value, new ``recv_seq``) give
 their own rows; copies of one landing were already collapsed.
@@ -17,8 +17,8 @@ from ladderlake.operators.joins import broadcast_if_small
 from ladderlake.operators.messages import good
 
 
-def _feed(judged: DataFrame, *feeds: str) -> DataFrame:
-    return good(judged).where(F.col("feed").isin(*feeds))
+def _feed(classified: DataFrame, *feeds: str) -> DataFrame:
+    return good(classified).where(F.col("feed").isin(*feeds))
 
 
 def _side_rows(ladder: Column, side: str) -> Column:
@@ -33,13 +33,13 @@ def _side_rows(ladder: Column, side: str) -> Column:
     )
 
 
-def depth_levels(judged: DataFrame) -> DataFrame:
+def depth_levels(classified: DataFrame) -> DataFrame:
     """One row per changed price level of each depth message (bids, then asks).
 
     ``last_update_id`` is the message's final update id ``u``; ``event_ts`` is ``E``.
     An empty side gives no rows; zero quantities are kept.
     """
-    d = _feed(judged, "depth")
+    d = _feed(classified, "depth")
     levels = F.concat(_side_rows(F.col("depth.bids"), "BID"), _side_rows(F.col("depth.asks"), "ASK"))
     exploded = d.select(
         "recv_seq", "ticker", "recv_ts",
@@ -55,15 +55,15 @@ def depth_levels(judged: DataFrame) -> DataFrame:
     )
 
 
-def trade_rows(judged: DataFrame) -> DataFrame:
+def trade_rows(classified: DataFrame) -> DataFrame:
     """Trades and aggregate trades with side and notional.
 
     ``side`` is SELL when the buyer is the maker; ``val_usd = p * q`` in double
     precision from the wire text.  A plain trade's ``a`` is an order id and is not
     kept: ``trade_id`` comes from ``t`` and ``agg_trade_id`` from an aggregate's ``a``.
     """
-    present = [f for f in ("trade", "aggTrade") if f in judged.columns]
-    d = _feed(judged, *present)
+    present = [f for f in ("trade", "aggTrade") if f in classified.columns]
+    d = _feed(classified, *present)
     f = F.col(present[0]) if len(present) == 1 else F.coalesce(F.col("trade"), F.col("aggTrade"))
     d = d.select("recv_seq", "feed", "ticker", "recv_ts", f.alias("f"))
     return d.select(
@@ -96,9 +96,9 @@ def large_trades(trades: DataFrame, thresholds: DataFrame, inclusive: bool = Tru
     )
 
 
-def kline_rows(judged: DataFrame) -> DataFrame:
+def kline_rows(classified: DataFrame) -> DataFrame:
     """Candle messages as OHLCV rows, one per message; in-progress updates are kept."""
-    d = _feed(judged, "kline")
+    d = _feed(classified, "kline")
     return d.select(
         "recv_seq", "ticker",
         F.col("kline.interval").alias("interval"),
@@ -110,13 +110,13 @@ def kline_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def liquidation_rows(judged: DataFrame) -> DataFrame:
+def liquidation_rows(classified: DataFrame) -> DataFrame:
     """Forced orders as liquidations: notional of the filled quantity.
 
     ``liq_type`` is S_LIQ when the forced order's side is exactly SELL, else
     L_LIQ: the label names the order's side.
     """
-    d = _feed(judged, "forceOrder")
+    d = _feed(classified, "forceOrder")
     o = "forceOrder"
     return d.select(
         "recv_seq", "ticker",
@@ -131,9 +131,9 @@ def liquidation_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def force_order_rows(judged: DataFrame) -> DataFrame:
+def force_order_rows(classified: DataFrame) -> DataFrame:
     """Every field of each forced order, with the order time as update id."""
-    d = _feed(judged, "forceOrder")
+    d = _feed(classified, "forceOrder")
     o = "forceOrder"
     wide = ["symbol", "side", "order_type", "time_in_force", "status", "quantity", "price", "avg_price",
             "last_filled_qty", "filled_qty"]
@@ -156,9 +156,9 @@ def large_liquidations(liquidations: DataFrame, thresholds: DataFrame) -> DataFr
     )
 
 
-def funding_rates(judged: DataFrame) -> DataFrame:
+def funding_rates(classified: DataFrame) -> DataFrame:
     """Mark-price messages as funding rows: mark and index price, funding rate."""
-    d = _feed(judged, "markPrice")
+    d = _feed(classified, "markPrice")
     m = "markPrice"
     return d.select(
         "recv_seq", "ticker",

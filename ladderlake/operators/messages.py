@@ -5,7 +5,7 @@ A landed message is ``value`` (a JSON envelope ``{"stream": "<ticker>@<feed>",
 parsed once into a VARIANT; fields are read with case-sensitive paths, because
 the wire uses keys that differ only by case (``e``/``E``, ``u``/``U`` ...).
 
-Each message is judged once.  The first reason that applies wins:
+Each message is classified once.  The first reason that applies wins:
 
 ``null_value``      value is null
 ``bad_json``        not one JSON object with a string ``stream`` and an object ``data``
@@ -180,9 +180,9 @@ def route_of(token: Column) -> Column:
     return expr
 
 
-def judge_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str] | None = None,
+def classify_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str] | None = None,
                    distinct: bool = True) -> DataFrame:
-    """Parse, route and judge landed messages.
+    """Parse, route and classify landed messages.
 
     Returns one row per distinct landed message (restricted to those that could
     route to ``feeds`` when given) with ``recv_seq, recv_ts, conn_id, value,
@@ -243,23 +243,23 @@ def judge_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[str]
     return out
 
 
-def quarantine(judged: DataFrame) -> DataFrame:
+def quarantine(classified: DataFrame) -> DataFrame:
     """The bad messages, one row each: ``recv_seq, recv_ts, reason, value``."""
-    return judged.where(F.col("reason").isNotNull()).select("recv_seq", "recv_ts", "reason", "value")
+    return classified.where(F.col("reason").isNotNull()).select("recv_seq", "recv_ts", "reason", "value")
 
 
-def good(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull())
+def good(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull())
 
 
-def routed(judged: DataFrame) -> DataFrame:
+def routed(classified: DataFrame) -> DataFrame:
     """Good messages with a feed: ``recv_seq, recv_ts, ticker, feed, stream``."""
-    return good(judged).where(F.col("feed").isNotNull()).select("recv_seq", "recv_ts", "ticker", "feed", "stream")
+    return good(classified).where(F.col("feed").isNotNull()).select("recv_seq", "recv_ts", "ticker", "feed", "stream")
 
 
-def event_times(judged: DataFrame) -> DataFrame:
+def event_times(classified: DataFrame) -> DataFrame:
     """Event time of each routed message: ``E``, else ``T``, else the receive time."""
-    g = good(judged).where(F.col("feed").isNotNull())
+    g = good(classified).where(F.col("feed").isNotNull())
     event_ts = (
         F.when(F.col("data_E").isNotNull(), from_epoch_ms("data_E"))
         .when(F.col("data_T").isNotNull(), from_epoch_ms("data_T"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.operators import book as book_ops
 from ladderlake.operators import feeds, history, snapshots, updates
-from ladderlake.plans.feeds import judged_messages
+from ladderlake.plans.feeds import classified_messages
 from ladderlake.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEVEL_KEY
 from ladderlake.settings import use_utc
 from ladderlake.sources.tables import read_table
@@ -111,14 +111,14 @@ def book_as_of(spark: SparkSession, root: str, at: datetime | str | None = None,
 
 def depth_feed_updates(spark: SparkSession, root: str) -> DataFrame:
     """Depth feed rows as update rows: one row per level and id, the earliest landed."""
-    levels = feeds.depth_levels(judged_messages(spark, root, ["depth"], distinct=False))
+    levels = feeds.depth_levels(classified_messages(spark, root, ["depth"], distinct=False))
     w = Window.partitionBy("ticker", "side", "price", "last_update_id").orderBy("recv_seq", "level_no")
     return levels.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).drop("_k")
 
 
 def book_from_depth_feed(spark: SparkSession, root: str) -> DataFrame:
     """The book after applying the whole depth feed to each ticker's first snapshot."""
-    levels = feeds.depth_levels(judged_messages(spark, root, ["depth"], distinct=False))
+    levels = feeds.depth_levels(classified_messages(spark, root, ["depth"], distinct=False))
     return book_ops.book_from_feed(seed_book(spark, root), levels)
 
 

@@ -20,7 +20,7 @@ from ladderlake.functions.times import floor_time, hour_start
 from ladderlake.operators import book as book_ops
 from ladderlake.operators import feeds, history, messages, snapshots, updates
 from ladderlake.plans.book import _read, merge_level_history
-from ladderlake.plans.feeds import judged_messages
+from ladderlake.plans.feeds import classified_messages
 from ladderlake.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEVEL_KEY
 from ladderlake.settings import open_end, run_dir, use_utc
 from ladderlake.sources import sinks
@@ -31,29 +31,29 @@ FEED_OUTPUTS = ["depth", "trade", "agg_trade", "large_trade", "kline", "liquidat
 
 # ---- feed ingestion -----------------------------------------------------------------------------
 
-def feed_tables(judged: DataFrame, thresholds: DataFrame) -> dict[str, DataFrame]:
-    """Every feed output of a judged batch, keyed by output name."""
-    trades = feeds.trade_rows(judged)
-    liq = feeds.liquidation_rows(judged)
+def feed_tables(classified: DataFrame, thresholds: DataFrame) -> dict[str, DataFrame]:
+    """Every feed output of a classified batch, keyed by output name."""
+    trades = feeds.trade_rows(classified)
+    liq = feeds.liquidation_rows(classified)
     return {
-        "depth": feeds.depth_levels(judged),
+        "depth": feeds.depth_levels(classified),
         "trade": trades.where(F.col("feed") == "trade"),
         "agg_trade": trades.where(F.col("feed") == "aggTrade"),
         "large_trade": feeds.large_trades(trades, thresholds),
-        "kline": feeds.kline_rows(judged),
+        "kline": feeds.kline_rows(classified),
         "liquidation": liq,
-        "force_order": feeds.force_order_rows(judged),
+        "force_order": feeds.force_order_rows(classified),
         "large_liquidation": feeds.large_liquidations(liq, thresholds),
-        "funding": feeds.funding_rates(judged),
-        "quarantine": messages.quarantine(judged),
+        "funding": feeds.funding_rates(classified),
+        "quarantine": messages.quarantine(classified),
     }
 
 
-def write_feed_tables(judged: DataFrame, thresholds: DataFrame, out: str, mode: str = "overwrite",
+def write_feed_tables(classified: DataFrame, thresholds: DataFrame, out: str, mode: str = "overwrite",
                       concurrent_writes: int = 4) -> None:
     """Write each feed per ticker and hourly receive batch; empty feeds and batches write nothing.
 
-    The feed writes are independent Spark jobs over the same judged input, so a
+    The feed writes are independent Spark jobs over the same classified input, so a
     few are submitted at once to keep the executors busy while others commit.
     """
     def write(item: tuple[str, DataFrame]) -> None:
@@ -66,7 +66,7 @@ def write_feed_tables(judged: DataFrame, thresholds: DataFrame, out: str, mode:
                                 f"{out}/{name}", parts, mode, bounded_values=True)
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
-        list(pool.map(write, feed_tables(judged, thresholds).items()))
+        list(pool.map(write, feed_tables(classified, thresholds).items()))
 
 
 def feed_table_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -90,22 +90,22 @@ def ingest_feed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Land raw messages into typed feed tables and a quarantine; return rows written per output."""
     use_utc(spark)
     run = run_dir(spark, "feed_tables")
-    judged = judged_messages(spark, root)
-    sinks.write_plain(judged, f"{run}/_judged")
-    judged = sinks.read_written(spark, f"{run}/_judged")
-    write_feed_tables(judged, _read(spark, root, "ticker_thresholds"), f"{run}/feeds")
+    classified = classified_messages(spark, root)
+    sinks.write_plain(classified, f"{run}/_classified")
+    classified = sinks.read_written(spark, f"{run}/_classified")
+    write_feed_tables(classified, _read(spark, root, "ticker_thresholds"), f"{run}/feeds")
     return feed_table_counts(spark, f"{run}/feeds")
 
 
 # ---- large events -------------------------------------------------------------------------------
 
-def large_events(judged: DataFrame, thresholds: DataFrame, window_seconds: int = 7200) -> DataFrame:
+def large_events(classified: DataFrame, thresholds: DataFrame, window_seconds: int = 7200) -> DataFrame:
     """Large trades and large liquidations in one shape, with their receive window."""
-    trades = feeds.large_trades(feeds.trade_rows(judged), thresholds).select(
+    trades = feeds.large_trades(feeds.trade_rows(classified), thresholds).select(
         F.lit("trade").alias("kind"), "recv_seq", "recv_ts", "ticker", "side", F.col("price").cast("double"),
         "val_usd", "event_ts",
     )
-    liq = feeds.large_liquidations(feeds.liquidation_rows(judged), thresholds).select(
+    liq = feeds.large_liquidations(feeds.liquidation_rows(classified), thresholds).select(
         F.lit("liquidation").alias("kind"), "recv_seq", "recv_ts", "ticker", "side", "price", "val_usd", "event_ts",
     )
     both = trades.unionByName(liq)
@@ -117,8 +117,8 @@ def large_event_exports(spark: SparkSession, root: str) -> DataFrame:
     """Export large trades and liquidations per 120-minute receive window and kind."""
     use_utc(spark)
     run = run_dir(spark, "large_events")
-    judged = judged_messages(spark, root, ["aggTrade", "forceOrder"])
-    ev = large_events(judged, _read(spark, root, "ticker_thresholds"))
+    classified = classified_messages(spark, root, ["aggTrade", "forceOrder"])
+    ev = large_events(classified, _read(spark, root, "ticker_thresholds"))
     sinks.write_partitioned(ev.withColumn("window", F.date_format("window_start", "yyyyMMddHHmm")), run,
                             ["kind", "window"], bounded_values=True)
     return sinks.read_written(spark, run).select("kind", "recv_seq", "window_start", "ticker", "side", "price",

@@ -5,77 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators import feeds, market, messages, sampling
-from ladderlake.plans.feeds import judged_messages
+from ladderlake.plans.feeds import classified_messages
 from ladderlake.sources.tables import read_table
 
 
 def trade_candles(spark: SparkSession, root: str) -> DataFrame:
     """Hourly OHLCV candles per ticker from trades."""
-    return market.trade_candles(feeds.trade_rows(judged_messages(spark, root, ["trade"], distinct=False)))
+    return market.trade_candles(feeds.trade_rows(classified_messages(spark, root, ["trade"], distinct=False)))
 
 
 def closed_klines(spark: SparkSession, root: str) -> DataFrame:
     """One final bar per ticker, interval and open time."""
-    return market.closed_klines(feeds.kline_rows(judged_messages(spark, root, ["kline"])))
+    return market.closed_klines(feeds.kline_rows(classified_messages(spark, root, ["kline"])))
 
 
 def vwap_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly VWAP per ticker from aggregate trades."""
-    return market.vwap_by_hour(feeds.trade_rows(judged_messages(spark, root, ["aggTrade"], distinct=False)))
+    return market.vwap_by_hour(feeds.trade_rows(classified_messages(spark, root, ["aggTrade"], distinct=False)))
 
 
 def trade_flow_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly buy and sell notional per ticker."""
-    return market.trade_flow_by_hour(feeds.trade_rows(judged_messages(spark, root, ["aggTrade"], distinct=False)))
+    return market.trade_flow_by_hour(feeds.trade_rows(classified_messages(spark, root, ["aggTrade"], distinct=False)))
 
 
 def liquidation_summary_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Liquidations per ticker, hour and type; identical messages count once."""
-    judged = market.distinct_values(messages.good(judged_messages(spark, root, ["forceOrder"], distinct=False)))
-    return market.liquidation_summary_by_hour(feeds.liquidation_rows(judged))
+    classified = market.distinct_values(messages.good(classified_messages(spark, root, ["forceOrder"], distinct=False)))
+    return market.liquidation_summary_by_hour(feeds.liquidation_rows(classified))
 
 
 def funding_rate_summary(spark: SparkSession, root: str) -> DataFrame:
     """Funding rates per ticker and funding period; identical messages count once."""
-    judged = market.distinct_values(messages.good(judged_messages(spark, root, ["markPrice"], distinct=False)))
-    return market.funding_rate_summary(feeds.funding_rates(judged))
+    classified = market.distinct_values(messages.good(classified_messages(spark, root, ["markPrice"], distinct=False)))
+    return market.funding_rate_summary(feeds.funding_rates(classified))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate notional quantiles of aggregate trades per ticker."""
-    trades = feeds.trade_rows(judged_messages(spark, root, ["aggTrade"], distinct=False))
+    trades = feeds.trade_rows(classified_messages(spark, root, ["aggTrade"], distinct=False))
     return market.trade_size_quantiles(trades, read_table(spark, root, "ticker_thresholds"))
 
 
 def message_lateness_by_feed(spark: SparkSession, root: str) -> DataFrame:
     """How late messages land per feed and ticker."""
-    return market.lateness_by_feed(messages.event_times(judged_messages(spark, root)))
+    return market.lateness_by_feed(messages.event_times(classified_messages(spark, root)))
 
 
 def feed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages and feed-table rows per hourly batch and feed."""
-    return market.feed_counts(judged_messages(spark, root))
+    return market.feed_counts(classified_messages(spark, root))
 
 
 def count_batches(spark: SparkSession, root: str, n: int = 120) -> DataFrame:
     """Complete batches of ``n`` messages per ticker and feed."""
-    return sampling.count_batches(messages.routed(judged_messages(spark, root)), n)
+    return sampling.count_batches(messages.routed(classified_messages(spark, root)), n)
 
 
 def sample_depth_bucket(spark: SparkSession, root: str, every_seconds: int = 300) -> DataFrame:
     """First depth message per ticker and receive-time bucket."""
-    return sampling.sample_depth_bucket(messages.routed(judged_messages(spark, root, ["depth"], distinct=False)),
+    return sampling.sample_depth_bucket(messages.routed(classified_messages(spark, root, ["depth"], distinct=False)),
                                         every_seconds)
 
 
 def depth_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Breaks in each connection's depth-update chain."""
-    return sampling.depth_sequence_gaps(judged_messages(spark, root, ["depth"], distinct=False))
+    return sampling.depth_sequence_gaps(classified_messages(spark, root, ["depth"], distinct=False))
 
 
 def sample_depth_min_gap(spark: SparkSession, root: str, every_seconds: int = 300) -> DataFrame:
     """Depth messages kept when at least ``every_seconds`` passed since the ticker's last kept one."""
-    return sampling.sample_depth_min_gap(messages.routed(judged_messages(spark, root, ["depth"])), every_seconds)
+    return sampling.sample_depth_min_gap(messages.routed(classified_messages(spark, root, ["depth"])), every_seconds)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

@@ -13,7 +13,7 @@ from ladderlake.sources.tables import stream_table
 
 
 def landed_messages(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed message files as a stream (copies are dropped by ``judge_messages``)."""
+    """Landed message files as a stream (copies are dropped by ``classify_messages``)."""
     use_utc(spark)
     return stream_table(spark, landing, "market_messages", max_files_per_trigger)
 
@@ -32,8 +32,8 @@ def run_feed_stream(spark: SparkSession, landing: str, thresholds: DataFrame, ou
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        judged = messages.judge_messages(batch, th)
-        write_feed_tables(judged, th, f"{out}/epoch={batch_id}")
+        classified = messages.classify_messages(batch, th)
+        write_feed_tables(classified, th, f"{out}/epoch={batch_id}")
 
     stream = messages.distinct_landed(landed_messages(spark, landing, max_files_per_trigger))
     q = (stream.writeStream.foreachBatch(write_batch)
@@ -65,9 +65,9 @@ def feed_stream_counts(spark: SparkSession, out: str) -> DataFrame:
 def run_alert_stream(spark: SparkSession, landing: str, thresholds: DataFrame, out: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Append large aggregate trades and large liquidations as messages land (exactly once, file sink)."""
-    judged = messages.judge_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds,
+    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds,
                                      ["aggTrade", "forceOrder"])
-    events = large_events(judged, thresholds)
+    events = large_events(classified, thresholds)
     q = (events.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -81,9 +81,9 @@ def run_candle_stream(spark: SparkSession, landing: str, thresholds: DataFrame,
     drops copies of one landing.  Candles
     are appended when the watermark passes their minute, so each is final.
     """
-    judged = messages.judge_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds, ["trade"],
+    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds, ["trade"],
                                      distinct=False)
-    trades = feeds.trade_rows(judged).where(F.col("feed") == "trade")
+    trades = feeds.trade_rows(classified).where(F.col("feed") == "trade")
     trades = trades.withWatermark("trade_ts", lateness).dropDuplicatesWithinWatermark(["ticker", "trade_id"])
     candles = market.minute_candles(trades)
     q = (candles.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)

@@ -30,9 +30,9 @@ GAP_OUT = "ticker string, recv_seq bigint, recv_us bigint, kept_no bigint"
 GAP_STATE = "last_kept_us bigint, kept bigint"
 
 
-def count_batches_stream(judged_stream: DataFrame, n: int = 120) -> DataFrame:
+def count_batches_stream(classified_stream: DataFrame, n: int = 120) -> DataFrame:
     """Complete batches of ``n`` routed messages per (ticker, feed), emitted as they fill."""
-    routed = messages.routed(judged_stream).select(
+    routed = messages.routed(classified_stream).select(
         "ticker", "feed", "recv_seq", F.unix_micros("recv_ts").alias("recv_us"))
 
     def cut(key, pdfs, state):
@@ -65,10 +65,10 @@ def count_batches_stream(judged_stream: DataFrame, n: int = 120) -> DataFrame:
     )
 
 
-def sample_depth_min_gap_stream(judged_stream: DataFrame, every_seconds: int = 300) -> DataFrame:
+def sample_depth_min_gap_stream(classified_stream: DataFrame, every_seconds: int = 300) -> DataFrame:
     """Depth messages kept when at least ``every_seconds`` passed since the ticker's last kept one."""
     every = int(every_seconds) * 1_000_000
-    depth = messages.routed(judged_stream).where(F.col("feed") == "depth").select(
+    depth = messages.routed(classified_stream).where(F.col("feed") == "depth").select(
         "ticker", "recv_seq", F.unix_micros("recv_ts").alias("recv_us"))
 
     def throttle(key, pdfs, state):
@@ -105,8 +105,8 @@ def run_count_batches_stream(spark, landing: str, thresholds: DataFrame, out: st
     """Append complete message batches as landed messages arrive, until the landed files are used up."""
     from ladderlake.streaming.feeds import landed_messages
 
-    judged = messages.judge_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds)
-    _run(count_batches_stream(judged, n), out, checkpoint)
+    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds)
+    _run(count_batches_stream(classified, n), out, checkpoint)
 
 
 def run_min_gap_stream(spark, landing: str, thresholds: DataFrame, out: str, checkpoint: str,
@@ -114,5 +114,5 @@ def run_min_gap_stream(spark, landing: str, thresholds: DataFrame, out: str, che
     """Append throttled depth messages as landed messages arrive, until the landed files are used up."""
     from ladderlake.streaming.feeds import landed_messages
 
-    judged = messages.judge_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds, ["depth"])
-    _run(sample_depth_min_gap_stream(judged, every_seconds), out, checkpoint)
+    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds, ["depth"])
+    _run(sample_depth_min_gap_stream(classified, every_seconds), out, checkpoint)

@@ -1,4 +1,4 @@
-"""Message judging, routing and feed tables against a plain-Python reading of the rules, on the dirty tables."""
+"""Message classifying, routing and feed tables against a plain-Python reading of the rules, on the dirty tables."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def fits(x) -> bool:
     return d == d.quantize(Decimal("0.00000001")) and abs(d) < Decimal(10) ** 10
 
 
-def python_judge(root: str):
+def python_classify(root: str):
     rows = pq.read_table(f"{root}/market_messages.parquet").to_pylist()
     tickers = set(pq.read_table(f"{root}/ticker_thresholds.parquet").column("ticker").to_pylist())
     seen, out = set(), {}
@@ -61,7 +61,7 @@ def python_judge(root: str):
 
 
 def test_quarantine_and_routes_match_python_reading(spark, odd):
-    want = python_judge(odd)
+    want = python_classify(odd)
     q = {r.recv_seq: r.reason for r in feeds.quarantine_messages(spark, odd).collect()}
     assert q == {k: v[0] for k, v in want.items() if v[0] is not None}
     routed = {r.recv_seq: (r.ticker, r.feed) for r in feeds.route_messages(spark, odd).collect()}
@@ -69,7 +69,7 @@ def test_quarantine_and_routes_match_python_reading(spark, odd):
 
 
 def test_depth_levels_count_every_listed_level(spark, odd):
-    want = python_judge(odd)
+    want = python_classify(odd)
     rows = pq.read_table(f"{odd}/market_messages.parquet").to_pylist()
     expected = Counter()
     done = set()
