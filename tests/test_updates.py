@@ -52,3 +52,16 @@ def test_update_rows_keep_first_file_and_numeric_levels(spark):
     ])
     got = updates.update_rows(df).collect()
     assert [(r.file_name, r.quantity_text) for r in got] == [("l2_TSTUSDT_20260305_0900_c00.feather", "1")]
+
+
+def test_level_update_counts_add_up(spark, odd):
+    from pyspark.sql import functions as F
+
+    from ladderlake.operators import audit
+    from ladderlake.sources.tables import read_table
+
+    rows = updates.update_rows(read_table(spark, odd, "depth_files"))
+    counts = audit.level_update_counts(rows)
+    assert counts.agg(F.sum("updates")).first()[0] == rows.count()
+    for r in counts.groupBy("ticker").agg(F.sum("share").alias("s")).collect():
+        assert abs(r.s - 1.0) < 1e-9
