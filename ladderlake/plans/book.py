@@ -256,3 +256,19 @@ SELECT event_ms, make_timestamp(event_ms * 1000) AS event_ts,
                 '%Y-%m-%d %H:%M:%S.%f') AS ts_e_cet
 FROM (SELECT DISTINCT event_ms FROM depth_files WHERE event_ms IS NOT NULL)
 """
+
+RECEIVE_TIMES_SQL = r"""
+WITH s AS (SELECT DISTINCT recv_stamp, split_part(recv_stamp, '|', 1) AS body FROM depth_files),
+t AS (
+  SELECT recv_stamp,
+         CASE WHEN regexp_full_match(body, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}')
+                THEN strptime(body, '%Y-%m-%d %H:%M:%S.%f')
+              WHEN regexp_full_match(body, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}')
+                THEN strptime(replace(body, ',', '.') || '000', '%Y-%m-%d %H:%M:%S.%f')
+         END AS local_ts
+  FROM s)
+SELECT recv_stamp, timezone('America/New_York', local_ts) AS recv_ts_exact,
+       to_timestamp(CAST(round_even(epoch_us(timezone('America/New_York', local_ts)) / 1000000.0, 0) AS BIGINT))
+         AS recv_ts
+FROM t
+"""
