@@ -272,3 +272,67 @@ SELECT recv_stamp, timezone('America/New_York', local_ts) AS recv_ts_exact,
          AS recv_ts
 FROM t
 """
+
+# Typed update rows: shared by the reference SQL of the update-file jobs.
+_TYPED_UPDATES = r"""
+WITH t AS (
+  SELECT *, split_part(recv_stamp, '|', 1) AS body FROM depth_files
+  WHERE upper(side) IN ('ASK', 'BID')
+    AND regexp_full_match(price, '0*[0-9]{1,10}(\.[0-9]{1,8}0*)?')
+    AND regexp_full_match(quantity, '0*[0-9]{1,10}(\.[0-9]{1,8}0*)?')),
+l AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(body, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}')
+                THEN strptime(body, '%Y-%m-%d %H:%M:%S.%f')
+              WHEN regexp_full_match(body, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}')
+                THEN strptime(replace(body, ',', '.') || '000', '%Y-%m-%d %H:%M:%S.%f')
+         END AS local_ts
+  FROM t),
+r AS (
+  SELECT *, to_timestamp(CAST(round_even(epoch_us(timezone('America/New_York', local_ts)) / 1000000.0, 0) AS BIGINT))
+              AS recv_ts_r
+  FROM l),
+typed AS (
+  SELECT file_name, ticker, upper(side) AS side, price AS price_text, quantity AS quantity_text,
+         CAST(price AS DECIMAL(18,8)) AS price, CAST(quantity AS DECIMAL(18,8)) AS quantity, last_update_id,
+         recv_ts_r AS recv_ts, coalesce(make_timestamp(event_ms * 1000), recv_ts_r) AS event_ts
+  FROM r)
+"""
+
+NORMALIZED_UPDATE_ROWS_SQL = _TYPED_UPDATES + """
+SELECT * FROM typed
+"""
+
+LEVEL_UPDATE_COUNTS_SQL = _TYPED_UPDATES + """
+, upd AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, side, price, last_update_id
+                                 ORDER BY file_name, recv_ts, quantity, price_text, quantity_text) AS k
+    FROM typed WHERE starts_with(file_name, 'l2_' || ticker || '_') AND ends_with(file_name, '.feather'))
+  WHERE k = 1),
+lv AS (
+  SELECT ticker, side, price, count(*) AS updates, count(*) FILTER (WHERE quantity = 0) AS zero_updates,
+         min(last_update_id) AS first_update_id, max(last_update_id) AS last_update_id
+  FROM upd GROUP BY ticker, side, price)
+SELECT ticker, side, price, updates, zero_updates, first_update_id, last_update_id,
+       updates / sum(updates) OVER (PARTITION BY ticker) AS share
+FROM lv
+"""
+
+UPSERT_BOOK_SQL = _TYPED_UPDATES + """
+, upd AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, side, price, last_update_id
+                                 ORDER BY file_name, recv_ts, quantity, price_text, quantity_text) AS k
+    FROM typed WHERE starts_with(file_name, 'l2_' || ticker || '_') AND ends_with(file_name, '.feather'))
+  WHERE k = 1),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, side, price ORDER BY file_name DESC, last_update_id DESC) AS rn
+    FROM upd) WHERE rn = 1)
+SELECT ticker, side, price_text, quantity_text, price, quantity, recv_ts, event_ts, last_update_id FROM last
+UNION ALL
+SELECT b.ticker, b.side, b.price_text, b.quantity_text, b.price, b.quantity, b.recv_ts, b.event_ts, b.last_update_id
+FROM book_levels b
+WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.ticker = b.ticker AND l.side = b.side AND l.price = b.price)
+"""
