@@ -370,3 +370,42 @@ UNION ALL
 SELECT ticker, side, price_text, quantity_text, price, quantity, recv_ts, event_ts, last_update_id, scd_from_date,
        scd_to_date FROM rest
 """
+
+# The history rule as plain windows with a seed flag: the basis of the close and open listings.
+_MERGE_CHAIN = _TYPED_UPDATES + """
+, upd AS (
+  SELECT * EXCLUDE (k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, side, price, last_update_id
+                                 ORDER BY file_name, recv_ts, quantity, price_text, quantity_text) AS k
+    FROM typed WHERE starts_with(file_name, 'l2_' || ticker || '_') AND ends_with(file_name, '.feather'))
+  WHERE k = 1),
+opened AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, side, price
+                               ORDER BY last_update_id DESC, recv_ts DESC, scd_from_date DESC, quantity_text, price_text) AS rk
+  FROM level_history WHERE epoch_us(scd_to_date) = 253402300799999999),
+seeds AS (SELECT * EXCLUDE (rk) FROM opened WHERE rk = 1),
+chain AS (
+  SELECT ticker, side, price_text, quantity_text, price, quantity, recv_ts, event_ts, last_update_id, scd_from_date,
+         true AS is_seed
+  FROM seeds
+  UNION ALL
+  SELECT u.ticker, u.side, u.price_text, u.quantity_text, u.price, u.quantity, u.recv_ts, u.event_ts, u.last_update_id,
+         u.event_ts, false
+  FROM upd u LEFT JOIN seeds s ON u.ticker = s.ticker AND u.side = s.side AND u.price = s.price
+  WHERE s.ticker IS NULL OR u.last_update_id > s.last_update_id),
+k AS (SELECT *, lag(quantity) OVER (PARTITION BY ticker, side, price ORDER BY last_update_id) AS prev_q FROM chain),
+kept AS (SELECT * FROM k WHERE prev_q IS NULL OR quantity <> prev_q),
+v AS (SELECT *, lead(scd_from_date) OVER (PARTITION BY ticker, side, price ORDER BY last_update_id) AS nxt FROM kept)
+"""
+
+CLOSE_VERSIONS_SQL = _MERGE_CHAIN + """
+SELECT ticker, side, price_text, quantity_text, price, quantity, recv_ts, event_ts, last_update_id, scd_from_date,
+       nxt AS scd_to_date
+FROM v WHERE is_seed AND nxt IS NOT NULL
+"""
+
+NEW_VERSIONS_SQL = _MERGE_CHAIN + """
+SELECT ticker, side, price_text, quantity_text, price, quantity, recv_ts, event_ts, last_update_id, scd_from_date,
+       coalesce(nxt, CAST(make_timestamp(253402300799999999) AS TIMESTAMPTZ)) AS scd_to_date
+FROM v WHERE NOT is_seed
+"""
