@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderlake.llm.decontaminate import benchmark_overlaps
 from ladderlake.llm.jaccard import near_duplicates
+from ladderlake.llm.language import identify_languages, learn_profiles
+from ladderlake.llm.licenses import scan_licenses
 from ladderlake.llm.repeats import without_repeats
+from ladderlake.llm.tokens import token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,3 +29,34 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word sequences, directly or through others."""
     return near_duplicates(_table(spark, root, "documents"), n=3, percent=90)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones; ``held_out`` marks the rest."""
+    docs = _table(spark, root, "documents")
+    found = identify_languages(docs, learn_profiles(docs.where(~_held_out())))
+    return found.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 4,096.
+
+    ``tokenizer``: path of a tokenizer file; by default piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return (token_counts(_table(spark, root, "documents"), tokenizer)
+            .withColumn("over_limit", F.col("n_tokens") > 4096))
+
+
+def documents_with_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark passage, and where, even if some of its words were exchanged."""
+    return benchmark_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in each document."""
+    return scan_licenses(_table(spark, root, "documents"))

@@ -47,6 +47,8 @@ def alphabet(separators: bytes, fold_case: bool) -> Alphabet:
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 PLAIN = alphabet(WHITE_SPACE, fold_case=False)
 FOLDED = alphabet(WHITE_SPACE, fold_case=True)
+#: Letters and digits only; everything outside ASCII counts as a letter.
+ALPHANUMERIC = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
 
 
 class Words(NamedTuple):
