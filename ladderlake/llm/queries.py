@@ -11,8 +11,10 @@ from ladderlake.llm.decontaminate import benchmark_overlaps
 from ladderlake.llm.jaccard import near_duplicates
 from ladderlake.llm.language import identify_languages, learn_profiles
 from ladderlake.llm.licenses import scan_licenses
+from ladderlake.llm.mixing import interleave
 from ladderlake.llm.repeats import without_repeats
 from ladderlake.llm.tokens import token_counts
+from ladderlake.llm.urls import Rule, judge_urls, labelled_by_words, with_host_and_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +62,19 @@ def documents_with_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in each document."""
     return scan_licenses(_table(spark, root, "documents"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """A place for every document in a training order whose sources follow the square roots of their sizes."""
+    return interleave(_table(spark, root, "documents").select("doc_id", "source"))
+
+
+URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
+             Rule("allow", "org", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed: by ``URL_RULES``, else by trees learned from hosts with unwanted words."""
+    pages = _table(spark, root, "pages").select("page_id", "url")
+    labelled = labelled_by_words(with_host_and_path(pages.where("url is not null")))
+    return judge_urls(pages, URL_RULES, labelled).select("page_id", "host", "path", "rule", "verdict", "score")
