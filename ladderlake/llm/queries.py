@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlake.llm.decontaminate import benchmark_overlaps
+from ladderlake.llm.html import main_texts
 from ladderlake.llm.jaccard import near_duplicates
 from ladderlake.llm.language import identify_languages, learn_profiles
 from ladderlake.llm.licenses import scan_licenses
@@ -78,3 +79,9 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     pages = _table(spark, root, "pages").select("page_id", "url")
     labelled = labelled_by_words(with_host_and_path(pages.where("url is not null")))
     return judge_urls(pages, URL_RULES, labelled).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of each page, without menus, notices, adverts, comments and the like."""
+    pages = _table(spark, root, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    return main_texts(pages, "page").select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
