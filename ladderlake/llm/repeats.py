@@ -105,10 +105,13 @@ def _windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for i, names in enumerate(b.column(2)):
                 at = slice(words.first[i], min(words.first[i + 1], len(ok)))
                 shared[at] = np.isin(picked[at], names.values.to_numpy())
-            at = np.flatnonzero(shared & ok)
+            at, passage = np.flatnonzero(shared & ok), runs_of(words.hash, window)
+            at = at[np.lexsort((passage[at], row[at]))]  # one line for a passage that a document repeats
+            new = np.flatnonzero(np.append(True, (np.diff(passage[at]) != 0) | (np.diff(row[at]) != 0))[:len(at)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(runs_of(words.hash, window)[at].view(np.int64)), b.column(0).take(pa.array(row[at])),
-                 pa.array((at - words.first[row[at]]).astype(np.int32))], ["passage", "id", "at"])
+                [pa.array(passage[at[new]].view(np.int64)), b.column(0).take(pa.array(row[at[new]])),
+                 lists((at - words.first[row[at]]).astype(np.int32), np.diff(np.append(new, len(at))))],
+                ["passage", "id", "at"])
     return run
 
 
@@ -176,9 +179,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("low < high").groupBy("id").agg(F.collect_list("name").alias("names")))
     repeated = (
         with_facts(originals, shared, "id").select("id", "text", "names")
-        .mapInArrow(_windows(window), f"passage long, id {kind}, at int")
+        .mapInArrow(_windows(window), f"passage long, id {kind}, at array<int>")
         .withColumn("low", F.min("id").over(Window.partitionBy("passage"))).where("low < id")
-        .groupBy("id").agg(F.collect_list("at").alias("starts"))
+        .groupBy("id").agg(F.flatten(F.collect_list("at")).alias("starts"))
         .mapInArrow(_ranges(window), f"id {kind}, removed array<int>"))
     whole_text = copies.select("id", F.array(F.lit(0), F.lit(2**31 - 1)).alias("removed"))
     return (
