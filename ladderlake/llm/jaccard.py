@@ -34,6 +34,11 @@ from ladderlake.llm.words import FOLDED, STEP, Words, lists, mixed, runs_of, sli
 BLOCK_WEIGHT = 2_000_000
 SET_WEIGHT = 500
 FANOUT = 16
+SKETCH = 64
+#: Sets of one part that are compared by their minimum hashes in one task; more are put into one cluster unseen.
+COMPARED = 50_000
+
+_TURNS = np.random.default_rng(7).integers(0, 1 << 63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def ngram_sets(words: Words, n: int) -> Iterator[np.ndarray]:
@@ -84,19 +89,75 @@ def part_names(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """One byte of each of 64 minimum hashes."""
+    least = np.full(SKETCH, (1 << 64) - 1, np.uint64)
+    for at in range(0, len(grams), 8192):
+        np.minimum(least, (grams[at:at + 8192] * _TURNS[:, None]).min(1), out=least)
+    return (mixed(least) >> np.uint64(56)).astype(np.uint8).tobytes()
+
+
+def _alike(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Columns: part, id, sketch, sorted by part.  Join the sets of each part whose sketches allow a link."""
+    share = percent / 100
+    bar = max(0, int(SKETCH * share - 7 * math.sqrt(SKETCH * share * (1 - share))))
+
+    def group(ids: np.ndarray, maps: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        own = np.arange(len(ids))
+        for i in range(len(ids)):
+            other = np.flatnonzero(own != own[i])
+            if not len(other):
+                break
+            near = np.unique(own[other[(maps[other] == maps[i]).sum(1) >= bar]])
+            own[np.isin(own, near)] = own[i]
+        return [(ids, ids[own])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list = []  # the last part's rows: more of them may follow
+
+        def links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            a, b = (np.concatenate([p[k] for p in pairs] or [np.zeros(0, np.int64)]) for k in (0, 1))
+            pair = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)])[:, a != b], axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], ["id", "low"])
+
+        for b in batches:
+            part, ids = b.column(0).to_numpy(), b.column(1).to_numpy()
+            maps = np.frombuffer(b"".join(b.column(2).to_pylist()), np.uint8).reshape(-1, SKETCH)
+            if held:
+                part, ids, maps = (np.concatenate(x) for x in zip(held, (part, ids, maps)))
+            cuts = np.flatnonzero(np.append(True, np.diff(part) != 0)[:len(part)])
+            sizes, out = np.diff(np.append(cuts, len(part))), []
+            twos = cuts[:-1][sizes[:-1] == 2]
+            twos = twos[(maps[twos] == maps[twos + 1]).sum(1) >= bar]
+            out.append((ids[twos], ids[twos + 1]))
+            for at, n in zip(cuts[:-1][sizes[:-1] > 2], sizes[:-1][sizes[:-1] > 2]):
+                out += group(ids[at:at + n], maps[at:at + n])
+            rest = cuts[-1] if len(cuts) else 0
+            if len(part) - rest > COMPARED:
+                out.append((ids[rest:], np.full(len(ids) - rest, ids[rest])))
+                held = [part[rest:rest + 1], ids[rest:rest + 1], maps[rest:rest + 1]]
+            else:
+                held = [part[rest:], ids[rest:], maps[rest:]]
+            yield links(out)
+        if held:
+            yield links(group(held[1], held[2]))
+    return run
+
+
 def _described(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, 1):
-            size, one, two, parts = [], [], [], []
+            size, one, two, parts, sketches = [], [], [], [], []
             for grams in ngram_sets(words_of(b.column(1), FOLDED), n):
                 size.append(len(grams))
                 one.append(int(mixed(grams.copy()).sum().view(np.int64)))
                 two.append(int(mixed(grams ^ STEP).sum().view(np.int64)))
                 parts.append(part_names(grams, percent) if len(grams) else grams)
+                sketches.append(sketch(grams))
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 lists(np.concatenate(parts).view(np.int64), np.array([len(x) for x in parts]))],
-                ["id", "size", "one", "two", "parts"])
+                 lists(np.concatenate(parts).view(np.int64), np.array([len(x) for x in parts])),
+                 pa.array(sketches, pa.binary())], ["id", "size", "one", "two", "parts", "sketch"])
     return run
 
 
@@ -220,13 +281,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     numbers; documents without an id are never partners and have no ``component_id``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = stored(texts.mapInArrow(_described(n, percent), "id long, size long, one long, two long, parts array<long>"))
+    sets = stored(texts.mapInArrow(_described(n, percent), "id long, size long, one long, two long, parts array<long>, sketch binary"))
     same = ["size", "one", "two"]
     firsts = stored(sets.where("size > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first")))
     single = sets.join(firsts, same).where("id = first")
-    shared = (single.select("id", F.explode("parts").alias("part"))
-              .withColumn("low", F.min("id").over(Window.partitionBy("part"))).where("id > low"))
-    near = components(shared)
+    by_part = Window.partitionBy("part")
+    shared = stored(single.select("id", F.explode("parts").alias("part"))
+                    .withColumn("low", F.min("id").over(by_part)).withColumn("high", F.max("id").over(by_part))
+                    .where("low < high").select("part", "id"))
+    alike = (shared.join(single.select("id", "sketch"), "id").select("part", "id", "sketch")
+             .repartition("part").sortWithinPartitions("part").mapInArrow(_alike(percent), "id long, low long"))
+    near = components(alike)
     members = near.unionByName(near.select(F.col("low").alias("id"), "low").distinct())
     sized = members.join(firsts.select(F.col("first").alias("id"), "size"), "id")
     tasks = stored(_tasks(sized, percent))
