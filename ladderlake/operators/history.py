@@ -70,10 +70,11 @@ def version_chain(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK, sto
 
     part = key + ["_chunk"]
     w = Window.partitionBy(*part).orderBy("last_update_id")
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # Walked from the highest id down: a frame that only grows costs one step a row.
+    after = Window.partitionBy(*part).orderBy(F.desc("last_update_id")).rowsBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("_rn", F.row_number().over(w))
     r = r.withColumn("_local_kept", (F.col("_rn") > 1) & (F.col("quantity") != F.lag("quantity").over(w)))
-    next_local = F.first(
+    next_local = F.last(
         F.when(F.col("_local_kept"), F.struct(F.col("last_update_id").alias("id"), F.col("from_ts").alias("ts"))),
         ignorenulls=True,
     ).over(after)
@@ -86,6 +87,7 @@ def version_chain(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK, sto
         .alias("_first_inner"),
     )
     sw = Window.partitionBy(*key).orderBy("_chunk")
+    later = Window.partitionBy(*key).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     prev_last_q = F.lag(F.col("_last.quantity")).over(sw)
     summary = summary.withColumn(
         "_first_kept", prev_last_q.isNull() | (F.col("_first.quantity") != prev_last_q)
@@ -96,7 +98,7 @@ def version_chain(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK, sto
     ).otherwise(F.col("_first_inner"))
     summary = summary.withColumn("_chunk_next", chunk_next).select(
         *part, "_first_kept",
-        F.first("_chunk_next", ignorenulls=True).over(sw.rowsBetween(1, Window.unboundedFollowing)).alias("_next_chunk"),
+        F.last("_chunk_next", ignorenulls=True).over(later).alias("_next_chunk"),
     )
     j = r.join(summary, part, "inner")
     kept = F.when(F.col("_rn") == 1, F.col("_first_kept")).otherwise(F.col("_local_kept"))

@@ -105,7 +105,8 @@ def book_as_of(spark: SparkSession, root: str, at: datetime | str | None = None,
     """The book at instant ``at`` from the stored history (default: the latest version start)."""
     h = _read(spark, root, "level_history")
     if at is None:
-        at = h.agg(F.max("scd_from_date")).first()[0]
+        # as a number: a local datetime would depend on the time zone of the machine
+        at = F.timestamp_micros(F.lit(h.agg(F.unix_micros(F.max("scd_from_date"))).first()[0]))
     return book_ops.book_as_of(h, at, drop_empty)
 
 

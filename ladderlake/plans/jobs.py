@@ -83,6 +83,8 @@ def feed_table_counts(spark: SparkSession, out: str) -> DataFrame:
         c = c.select(F.lit(name).alias("feed"), "ticker",
                      F.to_timestamp("batch", "yyyyMMddHH").alias("batch_start"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
+    if counts is None:
+        return spark.createDataFrame([], "feed string, ticker string, batch_start timestamp, row_count bigint")
     return counts
 
 
@@ -121,7 +123,7 @@ def large_event_exports(spark: SparkSession, root: str) -> DataFrame:
     ev = large_events(classified, _read(spark, root, "ticker_thresholds"))
     sinks.write_partitioned(ev.withColumn("window", F.date_format("window_start", "yyyyMMddHHmm")), run,
                             ["kind", "window"], bounded_values=True)
-    return sinks.read_written(spark, run).select("kind", "recv_seq", "window_start", "ticker", "side", "price",
+    return sinks.read_written(spark, run, like=ev).select("kind", "recv_seq", "window_start", "ticker", "side", "price",
                                                   "val_usd", "event_ts")
 
 
@@ -236,8 +238,9 @@ def load_update_files(spark: SparkSession, root: str) -> DataFrame:
 
     rows = updates.update_rows(files)
     runs = level_runs(rows)
-    sinks.write_partitioned(rows.join(runs, LEVEL_KEY + ["file_name"]), f"{run}/_updates", ["run_no"])
-    staged = sinks.read_written(spark, f"{run}/_updates")
+    staged = rows.join(runs, LEVEL_KEY + ["file_name"])
+    sinks.write_partitioned(staged, f"{run}/_updates", ["run_no"])
+    staged = sinks.read_written(spark, f"{run}/_updates", like=staged)
 
     stored = _read(spark, root, "level_history")
     seeds, rest = history.choose_open_seeds(stored)

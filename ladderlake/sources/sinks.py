@@ -8,6 +8,7 @@ API, so the same code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,11 +44,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read back a Parquet output, or None when nothing was written there."""
+def read_written(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame | None:
+    """Read back a Parquet output; when no rows were written there, no rows of ``like``, or None without it.
+
+    A partitioned write without rows leaves a folder without data files, which has no schema.
+    """
+    nothing = None if like is None else like.limit(0)
     if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+        return nothing
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return nothing
 
 
 def write_history(history: DataFrame, path: str, mode: str) -> None:
