@@ -23,7 +23,8 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 2_000
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
+_SLICE_ROWS = 500  # each needs a count for every n-gram of the profiles
 
 
 class Profiles(NamedTuple):
@@ -64,7 +65,7 @@ def _grams(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.nda
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in slices(batches, 1, _SLICE_BYTES):
+    for b in slices(batches, 1, _SLICE_BYTES, _SLICE_ROWS):
         languages = np.array(b.column(0).to_pylist(), object)
         for language in set(languages):
             texts = [t for t, own in zip(b.column(1).to_pylist(), languages == language) if own]
@@ -136,7 +137,7 @@ def nearest(texts: list[str], profiles: Profiles) -> tuple[list[str], np.ndarray
 
 def _predicted(profiles: Profiles) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, 1, _SLICE_BYTES):
+        for b in slices(batches, 1, _SLICE_BYTES, _SLICE_ROWS):
             names, score = nearest(b.column(1).fill_null("").to_pylist(), profiles)
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(names, pa.string()), pa.array(score)], ["id", "lang_pred", "score"])

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once, and bytes of text handed on at once by ``slices``.
-PIECE_BYTES = 1 << 20
-SLICE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 2_000
 
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, and one less is twice an even number's half: few low bits are lost
 _MASK = (1 << 64) - 1
@@ -146,13 +147,14 @@ def whole(first: np.ndarray, k: int) -> np.ndarray:
     return ok[:max(total - k + 1, 0)]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts (column ``text``) take about ``most`` bytes; a longer text comes alone."""
+def slices(batches: Iterator[pa.RecordBatch], text: int, most: int = SLICE_BYTES,
+           rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` rows and ``most`` bytes of text (column ``text``); a longer text comes alone."""
     for batch in batches:
         _, offsets = buffers(batch.column(text))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+            to = min(at + rows, max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1))
             yield batch.slice(at, to - at)
             at = to
 
