@@ -30,7 +30,7 @@ def decimal_pattern(signed: bool = False) -> str:
 
 def fits_decimal(text: Column | str, signed: bool = False) -> Column:
     """True when ``text`` is a plain decimal whose exact value fits decimal(18,8); never null."""
-    return F.coalesce(_col(text).rlike(f"^{decimal_pattern(signed)}$"), F.lit(False))
+    return F.coalesce(_col(text).rlike(rf"\A{decimal_pattern(signed)}\z"), F.lit(False))
 
 
 def plain_decimal(text: Column | str, signed: bool = False) -> Column:
@@ -52,5 +52,5 @@ def ladder_fits(ladder: Column, signed: bool = True) -> Column:
 
 
 def to_double(text: Column | str) -> Column:
-    """A decimal string as a double, null when it does not parse."""
-    return _col(text).try_cast("double")
+    """A plain decimal string as a double, null for any other text (``NaN``, ``1e5``, white space)."""
+    return F.when(_col(text).rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), _col(text).try_cast("double"))

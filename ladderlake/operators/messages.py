@@ -11,7 +11,7 @@ Each message is classified once.  The first reason that applies wins:
 ``bad_json``        not one JSON object with a string ``stream`` and an object ``data``
 ``no_feed``         the stream has no ``@``
 ``unknown_ticker``  the ticker is not in the thresholds table
-``bad_field``       a field its feed requires is missing or does not parse
+``bad_field``       a field its feed requires is missing, has another JSON type or does not parse
 
 Good messages are routed by the stream token after the first ``@`` with
 case-sensitive substring tests, first match wins (so ``aggTrade`` is not a
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.numbers import fits_decimal, ladder_fits, to_double
 from ladderlake.functions.times import from_epoch_ms
+from ladderlake.functions.wire import field, is_object, parse_json
 from ladderlake.operators.joins import broadcast_if_small
 
 # Route tests in order: (substring of the stream token, feed).
@@ -75,7 +76,7 @@ def prefilter(messages: DataFrame, feeds: list[str] | None) -> DataFrame:
 
 
 def _get(path: str, dtype: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '{path}', '{dtype}')")
+    return field("_v", path, dtype)
 
 
 def _feed_fields() -> dict[str, tuple[Column, Callable[[Column], Column]]]:
@@ -191,14 +192,9 @@ def classify_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[st
     """
     wanted = feeds or FEEDS
     df = prefilter(messages, feeds)
-    df = df.withColumn("_v", F.expr("try_parse_json(value)"))
-    envelope_ok = (
-        F.col("_v").isNotNull()
-        & F.rtrim(F.col("value")).endswith("}")
-        & F.coalesce(F.expr("schema_of_variant(variant_get(_v, '$.stream'))") == F.lit("STRING"), F.lit(False))
-        & F.expr("try_variant_get(_v, '$.data', 'struct<object_probe:int>')").isNotNull()
-    )
-    stream = F.expr("try_variant_get(_v, '$.stream', 'string')")
+    df = df.withColumn("_v", parse_json("value"))
+    stream = _get("$.stream", "string")
+    envelope_ok = is_object("_v", "$.data") & stream.isNotNull()
     df = df.select(
         "recv_seq", "recv_ts", "conn_id", "value", "_v",
         F.when(envelope_ok, stream).alias("stream"),

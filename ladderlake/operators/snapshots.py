@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.numbers import ladder_fits, plain_decimal
 from ladderlake.functions.times import NEW_YORK, fetched_at_instant, zone_labelled_stamp, zone_offset_minutes
+from ladderlake.functions.wire import field, is_object, parse_json
 from ladderlake.schemas import BOOK_COLUMNS
 from ladderlake.settings import open_end
 
@@ -28,18 +29,17 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     ``fetched_at`` parses.  Rows identical in every column, or equal after the
     ticker is upper-cased, count once.
     """
-    v = F.expr("try_parse_json(body)")
     p = snapshots.select(
         F.upper(F.col("ticker")).alias("ticker"), "fetched_at", "body",
         fetched_at_instant("fetched_at").alias("snapshot_ts"),
-        v.alias("_v"),
+        parse_json("body").alias("_v"),
     )
     p = p.select(
         "ticker", "fetched_at", "body", "snapshot_ts",
-        F.expr("try_variant_get(_v, '$.lastUpdateId', 'bigint')").alias("last_update_id"),
-        F.expr("try_variant_get(_v, '$.bids', 'array<array<string>>')").alias("bids"),
-        F.expr("try_variant_get(_v, '$.asks', 'array<array<string>>')").alias("asks"),
-        (F.col("_v").isNotNull() & F.rtrim(F.col("body")).endswith("}")).alias("_json_ok"),
+        field("_v", "$.lastUpdateId", "bigint").alias("last_update_id"),
+        field("_v", "$.bids", "array<array<string>>").alias("bids"),
+        field("_v", "$.asks", "array<array<string>>").alias("asks"),
+        is_object("_v").alias("_json_ok"),
     )
     reason = (
         F.when(~F.col("_json_ok"), F.lit("bad_json"))
