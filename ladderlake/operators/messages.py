@@ -42,20 +42,14 @@ ROUTES = [
 ]
 FEEDS = [feed for _, feed in ROUTES]
 
-# How long a stream remembers a landing sequence number to drop late copies of it.
-COPY_HORIZON = "1 hour"
-
 
 def distinct_landed(messages: DataFrame) -> DataFrame:
-    """Count each landed row once.
+    """Count each landed row of a table or micro-batch once.
 
     Rows equal in ``recv_seq`` are copies of one landing, so de-duplicating on the
     sequence alone is exact; the shuffle is keyed on a unique, evenly spread id.
     Re-sent messages (same value, new ``recv_seq``) stay separate.
     """
-    if messages.isStreaming:
-        # Copies share recv_ts, so a copy is dropped as long as it lands within the horizon.
-        return messages.withWatermark("recv_ts", COPY_HORIZON).dropDuplicatesWithinWatermark(["recv_seq"])
     return messages.dropDuplicates(["recv_seq"])
 
 

@@ -10,6 +10,7 @@ from ladderlake.plans.jobs import feed_table_counts, large_events, write_feed_ta
 from ladderlake.settings import use_utc
 from ladderlake.sources import sinks
 from ladderlake.sources.tables import stream_table
+from ladderlake.streaming.landed import first_landings, run_batches
 
 
 def landed_messages(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,20 +26,22 @@ def run_feed_stream(spark: SparkSession, landing: str, thresholds: DataFrame, ou
     Every micro-batch writes its outputs under ``epoch=<batch id>``, overwriting
     that folder, so a retried batch replaces its own output and never doubles
     it; the checkpoint records the batch only after the writes returned.  Empty
-    micro-batches write nothing.
+    micro-batches write nothing.  A message counts however late it lands, and
+    copies of earlier landings are left out (see ``streaming.landed``).
     """
     th = thresholds.cache()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        classified = messages.classify_messages(batch, th)
-        write_feed_tables(classified, th, f"{out}/epoch={batch_id}")
+        new = first_landings(batch, f"{out}/landed", batch_id)
+        classified = messages.classify_messages(new, th).persist()  # parsed once for all outputs
+        try:
+            write_feed_tables(classified, th, f"{out}/epoch={batch_id}")
+        finally:
+            classified.unpersist()
 
-    stream = messages.distinct_landed(landed_messages(spark, landing, max_files_per_trigger))
-    q = (stream.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_batches(landed_messages(spark, landing, max_files_per_trigger), write_batch, checkpoint)
 
 
 def feed_stream_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -64,13 +67,19 @@ def feed_stream_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def run_alert_stream(spark: SparkSession, landing: str, thresholds: DataFrame, out: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
-    """Append large aggregate trades and large liquidations as messages land (exactly once, file sink)."""
-    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds,
-                                     ["aggTrade", "forceOrder"])
-    events = large_events(classified, thresholds)
-    q = (events.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Write large aggregate trades and large liquidations as messages land, each exactly once however late it lands.
+
+    Each micro-batch owns the folder ``epoch=<batch id>`` under ``out/events``; a retry replaces it.
+    """
+    th = thresholds.cache()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        wanted = messages.prefilter(batch, ["aggTrade", "forceOrder"])
+        new = first_landings(wanted, f"{out}/landed", batch_id)
+        events = large_events(messages.classify_messages(new, th, ["aggTrade", "forceOrder"]), th)
+        sinks.write_plain(events, f"{out}/events/epoch={batch_id}")
+
+    run_batches(landed_messages(spark, landing, max_files_per_trigger), write_batch, checkpoint)
 
 
 def run_candle_stream(spark: SparkSession, landing: str, thresholds: DataFrame, out: str, checkpoint: str,

@@ -9,8 +9,9 @@ Both keep a small state per group in ``applyInPandasWithState``:
   the number kept so far.
 
 Messages must land in ``recv_seq`` order across micro-batches (as landing files
-do); within a micro-batch they are sorted.  Copies of one landing are dropped
-before the state is touched.
+do); within a micro-batch they are sorted.  Their receive times may go back.
+Copies of one landing repeat its ``recv_seq``, so each group also remembers the
+highest one that it has taken and skips all up to it.
 """
 
 from __future__ import annotations
@@ -25,9 +26,15 @@ from ladderlake.operators import messages
 
 BATCH_OUT = "ticker string, feed string, batch_no bigint, first_recv_seq bigint, last_recv_seq bigint, " \
             "first_recv_us bigint, last_recv_us bigint"
-BATCH_STATE = "next_batch bigint, pending string"
+BATCH_STATE = "next_batch bigint, pending string, last_seq bigint"
 GAP_OUT = "ticker string, recv_seq bigint, recv_us bigint, kept_no bigint"
-GAP_STATE = "last_kept_us bigint, kept bigint"
+GAP_STATE = "last_kept_us bigint, kept bigint, last_seq bigint"
+
+
+def _new_rows(pdfs, last_seq: int | None) -> set[tuple[int, int]]:
+    """(recv_seq, recv_us) of each message after ``last_seq``, without copies."""
+    rows = {row for pdf in pdfs for row in zip(pdf["recv_seq"].tolist(), pdf["recv_us"].tolist())}
+    return rows if last_seq is None else {row for row in rows if row[0] > last_seq}
 
 
 def count_batches_stream(classified_stream: DataFrame, n: int = 120) -> DataFrame:
@@ -40,19 +47,19 @@ def count_batches_stream(classified_stream: DataFrame, n: int = 120) -> DataFram
 
         ticker, feed = key
         if state.exists:
-            next_batch, pending = state.get
+            next_batch, pending, last_seq = state.get
             rows = [tuple(x) for x in json.loads(pending)]
         else:
-            next_batch, rows = 0, []
-        for pdf in pdfs:
-            rows.extend(zip(pdf["recv_seq"].tolist(), pdf["recv_us"].tolist()))
-        rows.sort()
+            next_batch, rows, last_seq = 0, [], None
+        landed = _new_rows(pdfs, last_seq)
+        rows.extend(sorted(landed))
+        last_seq = rows[-1][0] if landed else last_seq
         out = []
         while len(rows) >= n:
             chunk, rows = rows[:n], rows[n:]
             out.append((ticker, feed, next_batch, chunk[0][0], chunk[-1][0], chunk[0][1], chunk[-1][1]))
             next_batch += 1
-        state.update((next_batch, json.dumps(rows)))
+        state.update((next_batch, json.dumps(rows), last_seq))
         cols = ["ticker", "feed", "batch_no", "first_recv_seq", "last_recv_seq", "first_recv_us", "last_recv_us"]
         yield pd.DataFrame(out, columns=cols)
 
@@ -75,18 +82,15 @@ def sample_depth_min_gap_stream(classified_stream: DataFrame, every_seconds: int
         import pandas as pd
 
         (ticker,) = key
-        last, kept = state.get if state.exists else (None, 0)
-        rows = []
-        for pdf in pdfs:
-            rows.extend(zip(pdf["recv_us"].tolist(), pdf["recv_seq"].tolist()))
-        rows.sort()
+        last, kept, last_seq = state.get if state.exists else (None, 0, None)
+        landed = _new_rows(pdfs, last_seq)
         out = []
-        for us, seq in rows:
+        for us, seq in sorted((us, seq) for seq, us in landed):
             if last is None or us - last >= every:
                 last, kept = us, kept + 1
                 out.append((ticker, seq, us, kept))
         if last is not None:
-            state.update((last, kept))
+            state.update((last, kept, max([seq for seq, _ in landed], default=last_seq)))
         yield pd.DataFrame(out, columns=["ticker", "recv_seq", "recv_us", "kept_no"])
 
     kept = depth.groupBy("ticker").applyInPandasWithState(
@@ -105,7 +109,8 @@ def run_count_batches_stream(spark, landing: str, thresholds: DataFrame, out: st
     """Append complete message batches as landed messages arrive, until the landed files are used up."""
     from ladderlake.streaming.feeds import landed_messages
 
-    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds)
+    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds,
+                                            distinct=False)
     _run(count_batches_stream(classified, n), out, checkpoint)
 
 
@@ -114,5 +119,6 @@ def run_min_gap_stream(spark, landing: str, thresholds: DataFrame, out: str, che
     """Append throttled depth messages as landed messages arrive, until the landed files are used up."""
     from ladderlake.streaming.feeds import landed_messages
 
-    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds, ["depth"])
+    classified = messages.classify_messages(landed_messages(spark, landing, max_files_per_trigger), thresholds,
+                                            ["depth"], distinct=False)
     _run(sample_depth_min_gap_stream(classified, every_seconds), out, checkpoint)
