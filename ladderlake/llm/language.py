@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlake.llm.tables import having
 from ladderlake.llm.words import slices
+from ladderlake.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -76,17 +76,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                    size: int = PROFILE_SIZE, per_language: int = SAMPLE_PER_LANGUAGE) -> Profiles:
-    """Profiles from at most ``per_language`` documents of each language, picked by a hash of their ids.
+    """Profiles from about ``per_language`` documents of each language, or all where it has fewer.
 
-    Rows without a text or a language teach nothing.  Profiles have ``size`` n-grams, so
-    what reaches the driver is bounded by the number of languages.
+    A document is taken if the hash of its id lies in its language's share, so no language is
+    sorted or gathered to pick them.  Rows without an id, a text or a language teach nothing.
+    Profiles have ``size`` n-grams, so what reaches the driver is bounded by the number of languages.
     """
     known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     known = known.where("text is not null and lang is not null and id is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = known.select("id", "lang").withColumn("nth", F.row_number().over(by_hash)).where(f"nth <= {per_language}")
+    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    taken = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53)) < F.col("share")
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    rows = (having(known, picked.select("id").distinct(), "id").select("lang", "text")
+    rows = (known.join(broadcast_if_small(share), "lang").where(taken).select("lang", "text")
             .mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
             .withColumn("rank", F.row_number().over(top)).where(f"rank <= {size}").collect())
     total: dict[str, int] = {}
