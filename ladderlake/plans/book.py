@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlake.operators import book as book_ops
-from ladderlake.operators import feeds, history, snapshots, updates
+from ladderlake.operators import feeds, history, minutes, snapshots, updates
 from ladderlake.plans.feeds import classified_messages
 from ladderlake.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEVEL_KEY
 from ladderlake.settings import use_utc
@@ -247,7 +247,12 @@ def book_snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def best_quotes_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """Best bid, best ask and spread of each ticker at every minute of the stored history."""
-    return book_ops.best_quotes_by_minute(_read(spark, root, "level_history"))
+    return minutes.best_quotes_by_minute(_read(spark, root, "level_history"))
+
+
+def book_depth_by_minute(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Summed quantity of the ``n`` best levels per side, ticker and minute, from the stored history."""
+    return minutes.book_depth_by_minute(_read(spark, root, "level_history"), n)
 
 LOCAL_EVENT_TIMES_SQL = """
 SELECT event_ms, make_timestamp(event_ms * 1000) AS event_ts,

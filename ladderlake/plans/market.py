@@ -19,6 +19,12 @@ def closed_klines(spark: SparkSession, root: str) -> DataFrame:
     return market.closed_klines(feeds.kline_rows(classified_messages(spark, root, ["kline"])))
 
 
+def lost_trades_by_candle(spark: SparkSession, root: str) -> DataFrame:
+    """Final candles whose trades were not all received."""
+    classified = classified_messages(spark, root, ["trade", "kline"], distinct=False)
+    return market.lost_trades_by_candle(feeds.kline_rows(classified), feeds.trade_rows(classified))
+
+
 def vwap_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly VWAP per ticker from aggregate trades."""
     return market.vwap_by_hour(feeds.trade_rows(classified_messages(spark, root, ["aggTrade"], distinct=False)))
