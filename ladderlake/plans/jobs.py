@@ -99,6 +99,40 @@ def ingest_feed_tables(spark: SparkSession, root: str) -> DataFrame:
     return feed_table_counts(spark, f"{run}/feeds")
 
 
+# ---- tables kept beside their rejects ------------------------------------------------------------
+
+def store_message_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the bad landed messages with their reasons to ``out`` (a fresh run folder by default) and return them."""
+    out = out or run_dir(spark, "message_quarantine")
+    bad = messages.quarantine(classified_messages(spark, root))
+    sinks.write_plain(bad, out)
+    return sinks.read_written(spark, out, like=bad)
+
+
+def store_update_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Return the typed rows of the landed update files; write those without a type to ``out`` with their reasons."""
+    files = _read(spark, root, "depth_files")
+    sinks.write_plain(updates.update_quarantine(files), out or run_dir(spark, "update_quarantine"))
+    return updates.normalized_update_rows(files)
+
+
+def append_snapshot_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append the levels of every valid snapshot to the series in ``out`` and return the whole series.
+
+    Snapshots that the series already holds are not added again.  Invalid ones go to
+    ``out``/quarantine, which holds those of the latest run.
+    """
+    out = out or run_dir(spark, "snapshot_series")
+    parsed = snapshots.parse_snapshots(_read(spark, root, "book_snapshots"))
+    sinks.write_plain(snapshots.snapshot_quarantine(parsed), f"{out}/quarantine")
+    levels = snapshots.snapshot_levels(snapshots.valid_snapshots(parsed))
+    stored = sinks.read_written(spark, f"{out}/levels", like=levels)
+    known = stored.select(*snapshots.SNAPSHOT_KEY).distinct()
+    sinks.write_plain(levels.join(known, snapshots.SNAPSHOT_KEY, "left_anti").select(*levels.columns),
+                      f"{out}/levels", "append")
+    return sinks.read_written(spark, f"{out}/levels", like=levels)
+
+
 # ---- large events -------------------------------------------------------------------------------
 
 def large_events(classified: DataFrame, thresholds: DataFrame, window_seconds: int = 7200) -> DataFrame:
@@ -220,7 +254,8 @@ def level_runs(rows: DataFrame) -> DataFrame:
     return flagged.select(*LEVEL_KEY, "file_name", run_no.alias("run_no"))
 
 
-def load_update_files(spark: SparkSession, root: str) -> DataFrame:
+def load_update_files(spark: SparkSession, root: str, out: str | None = None,
+                      previous: str | None = None) -> DataFrame:
     """Incremental load of the update files, in name order, into the stored book and history.
 
     Equivalent to merging files one at a time, but each merge round takes, for
@@ -229,29 +264,44 @@ def load_update_files(spark: SparkSession, root: str) -> DataFrame:
     Every round reads the open versions written by the previous one and runs the
     history rule only on the levels its rows touch; the other open versions are
     carried over unchanged.
+
+    A run writes its book, history and list of loaded files to ``out`` (a fresh run
+    folder by default).  With ``previous``, the ``out`` of an earlier run, it starts
+    from that book and history and loads only files that are not on that list.  The
+    list is written last, so a run that broke off counts as not done.
     """
     use_utc(spark)
-    run = run_dir(spark, "update_load")
+    run = out or run_dir(spark, "update_load")
+    if out is not None and sinks.path_exists(spark, out):
+        raise ValueError(f"{out} exists: every load needs a folder of its own")
     files = _read(spark, root, "depth_files")
-    loaded = updates.in_load_set(files)
+    rows, loaded = updates.update_rows(files), updates.in_load_set(files)
+    if previous is None:
+        stored, stored_book = _read(spark, root, "level_history"), _read(spark, root, "book_levels")
+    else:
+        done = spark.read.parquet(f"{previous}/_done").select("ticker", "file_name")
+        # Rows are told from re-sent copies over all files before the loaded ones are left out.
+        rows, loaded = (df.join(done, ["ticker", "file_name"], "left_anti") for df in (rows, loaded))
+        stored, stored_book = _loaded_history(spark, previous), spark.read.parquet(f"{previous}/book")
     sinks.write_plain(updates.update_quarantine(loaded), f"{run}/quarantine")
 
-    rows = updates.update_rows(files)
-    runs = level_runs(rows)
-    staged = rows.join(runs, LEVEL_KEY + ["file_name"])
+    staged = rows.join(level_runs(rows), LEVEL_KEY + ["file_name"])
     sinks.write_partitioned(staged, f"{run}/_updates", ["run_no"])
     staged = sinks.read_written(spark, f"{run}/_updates", like=staged)
+    last = staged.agg(F.max("run_no")).first()[0]
+    rounds = 0 if last is None else last + 1
+
+    def open_versions(k: int) -> str:
+        """Where the open versions stand after ``k`` rounds."""
+        return f"{run}/history/open" if k == rounds else f"{run}/_open/round={k}"
 
-    stored = _read(spark, root, "level_history")
     seeds, rest = history.choose_open_seeds(stored)
     sinks.write_plain(rest.select(*HISTORY_COLUMNS), f"{run}/history/rest")
-    sinks.write_plain(seeds.select(*HISTORY_COLUMNS), f"{run}/history/open/round=0")
+    sinks.write_plain(seeds.select(*HISTORY_COLUMNS), open_versions(0))
 
-    rounds = staged.agg(F.max("run_no")).first()[0]
-    rounds = -1 if rounds is None else rounds
     is_open = F.col("scd_to_date") == open_end()
-    for k in range(rounds + 1):
-        current = sinks.read_written(spark, f"{run}/history/open/round={k}")
+    for k in range(rounds):
+        current = sinks.read_written(spark, open_versions(k))
         batch = staged.where(F.col("run_no") == k)
         touched = batch.select(*LEVEL_KEY).distinct()
         merged = history.merge_batch(current.join(touched, LEVEL_KEY, "left_semi"), batch.select(*BOOK_COLUMNS),
@@ -259,21 +309,25 @@ def load_update_files(spark: SparkSession, root: str) -> DataFrame:
         sinks.write_plain(merged, f"{run}/_merged/round={k}")
         merged = sinks.read_written(spark, f"{run}/_merged/round={k}")
         untouched = current.join(touched, LEVEL_KEY, "left_anti").select(*HISTORY_COLUMNS)
-        sinks.write_plain(untouched.unionByName(merged.where(is_open).select(*HISTORY_COLUMNS)),
-                          f"{run}/history/open/round={k + 1}")
+        sinks.write_plain(untouched.unionByName(merged.where(is_open).select(*HISTORY_COLUMNS)), open_versions(k + 1))
 
-    final = sinks.read_written(spark, f"{run}/history/rest").unionByName(
-        sinks.read_written(spark, f"{run}/history/open/round={rounds + 1}"))
-    if rounds >= 0:
+    if rounds:
         merged_all = sinks.read_written(spark, f"{run}/_merged")
         sinks.write_plain(merged_all.where(~is_open).select(*HISTORY_COLUMNS), f"{run}/history/closed")
         sinks.write_plain(_file_log(merged_all, staged), f"{run}/log")
-        final = final.unionByName(sinks.read_written(spark, f"{run}/history/closed"))
-    book = book_ops.upsert_book(_read(spark, root, "book_levels"), staged.select(*BOOK_COLUMNS, "file_name"))
-    sinks.write_plain(book, f"{run}/book")
-    sinks.write_plain(loaded.select("ticker", "file_name").distinct().withColumn("done_at", F.current_timestamp()),
-                      f"{run}/_done")
-    return final.select(*HISTORY_COLUMNS)
+    sinks.write_plain(book_ops.upsert_book(stored_book, staged.select(*BOOK_COLUMNS, "file_name")), f"{run}/book")
+    now_done = loaded.select("ticker", "file_name").distinct()
+    if previous is not None:
+        now_done = now_done.unionByName(done)
+    sinks.write_plain(now_done.withColumn("done_at", F.current_timestamp()), f"{run}/_done")
+    return _loaded_history(spark, run)
+
+
+def _loaded_history(spark: SparkSession, run: str) -> DataFrame:
+    """The history that a run of ``load_update_files`` left in its folder."""
+    parts = [sinks.read_written(spark, f"{run}/history/{part}") for part in ("rest", "open", "closed")]
+    whole = parts[0].unionByName(parts[1])
+    return (whole if parts[2] is None else whole.unionByName(parts[2])).select(*HISTORY_COLUMNS)
 
 
 def _file_log(merged: DataFrame, batch: DataFrame) -> DataFrame:
