@@ -21,8 +21,9 @@ def closed_klines(spark: SparkSession, root: str) -> DataFrame:
 
 def lost_trades_by_candle(spark: SparkSession, root: str) -> DataFrame:
     """Final candles whose trades were not all received."""
-    classified = classified_messages(spark, root, ["trade", "kline"], distinct=False)
-    return market.lost_trades_by_candle(feeds.kline_rows(classified), feeds.trade_rows(classified))
+    klines = feeds.kline_rows(classified_messages(spark, root, ["kline"], distinct=False))
+    # each feed is read for itself: parsing both at once makes more code than Spark can compile
+    return market.lost_trades_by_candle(klines, feeds.trade_rows(classified_messages(spark, root, ["trade"], distinct=False)))
 
 
 def vwap_by_hour(spark: SparkSession, root: str) -> DataFrame:
