@@ -1,76 +1,95 @@
 """Interleaving of sources by target weights, after proportionate-fair (Pfair) scheduling.
 
-Documents of a source go out in blocks.  With weight w, block j of a source is released at
-slot j / w and due at slot (j + 1) / w; each slot takes the released block that is due first.
-So after any number of slots every source is less than one block away from its share.
-
-The order repeats after a frame of slots, so only one frame is worked out for each set of
-sources that still have documents.  When a source runs out, the others share its slots by
-their weights.  Every document is placed exactly once.
+Documents of a source go out in blocks.  If slots could be divided, every source would get
+exactly its weight of each slot until it runs out, and the others would then share its part by
+their weights.  Block j of a source is released in the slot in which that exact share passes
+j blocks and due in the one in which it reaches j + 1; each slot takes the released block that
+is due first.  So after any number of slots every source is less than one block away from its
+exact share, however long the order is.  Every document is placed exactly once.
+
+Which block is due first depends on all slots before, so one task deals out the slots.  It
+sees sources and blocks, never documents.
 """
 
 from __future__ import annotations
 
 import heapq
-from fractions import Fraction
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderlake.llm.tables import stored
+
 BLOCK = 16
-FRAME = 200
 ROWS_PER_RANGE = 5_000
-#: Frames are worked out on the driver, so sources are named collections, not single sites.
+#: Slots of one source that are handed on in one row.
+CHUNK = 64
+#: Sizes of sources are collected, so sources are named collections, not single sites.
 MAX_SOURCES = 1_000
 
 
-def frame(quotas: dict[str, int]) -> list[str]:
-    """The source of each slot of one frame in which every source has its quota of slots."""
-    slots = sum(quotas.values())
-    later = sorted((0, -(-slots // n), name, 0) for name, n in quotas.items() if n)
-    ready: list[tuple[int, str, int]] = []
-    out = []
-    for slot in range(slots):
-        while later and later[0][0] <= slot:
-            _, due, name, j = heapq.heappop(later)
-            heapq.heappush(ready, (due, name, j))
-        _, name, j = heapq.heappop(ready)
-        out.append(name)
-        n, j = quotas[name], j + 1
-        if j < n:
-            heapq.heappush(later, (j * slots // n, -(-(j + 1) * slots // n), name, j))
-    return out
-
-
-def shares(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Whole slots by weight (largest remainders first), one at least for each source."""
-    total = sum(map(Fraction, weights.values()))
-    exact = {k: Fraction(w) * slots / total for k, w in weights.items()}
-    out = {k: max(1, int(x)) for k, x in exact.items()}
-    for k in sorted(weights, key=lambda k: (int(exact[k]) - exact[k], k))[:max(0, slots - sum(out.values()))]:
-        out[k] += 1
-    return out
-
-
-def timetable(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """Rows (source, first block, blocks per frame, place in frame, first slot, slots per frame, slot in frame).
-
-    Frames with equal quotas are stated once; ``blocks`` has the number of blocks of each source.
-    """
-    left, slot, rows = dict(blocks), 0, []
-    while left := {k: n for k, n in left.items() if n}:
-        quotas = shares({k: weights[k] for k in left}, max(FRAME, 2 * len(left)))
-        times = min(left[k] // quotas[k] for k in left)
-        if not times:  # a source ends within this frame
-            quotas, times = {k: min(left[k], quotas[k]) for k in left}, 1
-        seen = dict.fromkeys(left, 0)
-        size = sum(quotas.values())
-        for place, k in enumerate(frame(quotas)):
-            rows.append((k, blocks[k] - left[k], quotas[k], seen[k], slot, size, place))
-            seen[k] += 1
-        slot += size * times
-        left = {k: left[k] - quotas[k] * times for k in left}
-    return rows
+def order(blocks: list[int], weights: list[float]) -> Iterator[int]:
+    """The source of each slot, by its place in ``blocks`` (number of blocks) and ``weights``."""
+    ratios = [float(w).as_integer_ratio() for w in weights]
+    scale = max((d for _, d in ratios), default=1)
+    weights = [n * (scale // d) for n, d in ratios]  # whole numbers in the same proportions, so that shares are exact
+    ends = sorted((n / w, n, w) for n, w in zip(blocks, weights))
+    times = [t for t, _, _ in ends]
+    gone = [0, *accumulate(n for _, n, _ in ends)]
+    rates = [sum(weights) - w for w in (0, *accumulate(w for _, _, w in ends))]
+
+    def reached(k: int, j: int) -> tuple[int, int]:
+        """The slots after which the exact share of source k is j blocks, rounded down and up."""
+        at = bisect_left(times, j / weights[k])
+        slots, rest = divmod(rates[at] * j, weights[k])
+        return gone[at] + slots, gone[at] + slots + (rest > 0)
+
+    # block j of source k, when it is due, and when the next one is released
+    ready = [(due, k, 0, after) for k, n in enumerate(blocks) if n for after, due in [reached(k, 1)]]
+    heapq.heapify(ready)
+    later: list[tuple[int, int, int]] = []
+    for slot in range(gone[-1]):
+        while later and (later[0][0] <= slot or not ready):
+            _, k, j = heapq.heappop(later)
+            after, due = reached(k, j + 1)
+            heapq.heappush(ready, (due, k, j, after))
+        _, k, j, after = heapq.heappop(ready)
+        yield k
+        if j + 1 < blocks[k]:
+            heapq.heappush(later, (after, k, j + 1))
+
+
+def _timetable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Columns: source, blocks, weight, for all sources.  The slots of each source's blocks, CHUNK blocks in a row."""
+    rows = sorted(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    held, chunk, out = [array("q") for _ in rows], [0] * len(rows), []
+
+    def batch() -> pa.RecordBatch:
+        columns = [pa.array([x[i] for x in out], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.list_(pa.int64())))]
+        out.clear()
+        return pa.RecordBatch.from_arrays(columns, ["_source", "_chunk", "_slots"])
+
+    def hand_on(k: int) -> None:
+        out.append((rows[k][0], chunk[k], held[k]))
+        held[k], chunk[k] = array("q"), chunk[k] + 1
+
+    for slot, k in enumerate(order([r[1] for r in rows], [r[2] for r in rows])):
+        held[k].append(slot)
+        if len(held[k]) == CHUNK:
+            hand_on(k)
+            if len(out) == 1_000:
+                yield batch()
+    for k in range(len(rows)):
+        if held[k]:
+            hand_on(k)
+            if len(out) == 1_000:
+                yield batch()
+    yield batch()
 
 
 def interleave(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.5, id_col: str = "doc_id",
@@ -88,26 +107,29 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, flatten
     ranges = docs.select("_source", "_order").count() // ROWS_PER_RANGE + 1
     docs = docs.withColumn("_range", F.expr(f"_order div {(1 << 63) // (ranges + 1)}"))
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    counts = docs.groupBy("_source", "_range").agg(F.count("*").alias("_n"))
-    offsets = counts.select("_source", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    counts = stored(docs.groupBy("_source", "_range").agg(F.count("*").alias("_n")))
     sizes = dict(counts.groupBy("_source").agg(F.sum("_n")).limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
     weights = weights or {k: n ** flatten for k, n in sizes.items()}
     if missing := [k for k in sizes if weights.get(k, 0) <= 0]:
         raise ValueError(f"sources without a weight above 0: {missing[:5]}")
-
-    rows = timetable({k: -(-n // block) for k, n in sizes.items()}, weights)
-    plan = docs.sparkSession.createDataFrame(
-        rows, "_source string, _first long, _quota long, _place long, _slot long, _size long, _at long")
-    starts = plan.groupBy("_source").agg(F.array_sort(F.collect_set("_first")).alias("_starts"))
-    nth = F.col("_before") + F.row_number().over(Window.partitionBy("_source", "_range").orderBy("_order", id_col)) - 1
-    quota = plan.select("_source", "_first", "_quota").distinct()
-    numbered = (docs.join(offsets, ["_source", "_range"]).withColumn("_nth", nth)
-                .withColumn("_block", F.floor(F.col("_nth") / block)).join(F.broadcast(starts), "_source")
-                .withColumn("_first", F.array_max(F.filter("_starts", lambda s: s <= F.col("_block"))))
-                .join(F.broadcast(quota), ["_source", "_first"])
-                .withColumn("_place", (F.col("_block") - F.col("_first")) % F.col("_quota")))
-    slot = F.col("_slot") + F.floor((F.col("_block") - F.col("_first")) / F.col("_quota")) * F.col("_size") + F.col("_at")
-    return (numbered.join(F.broadcast(plan.drop("_quota")), ["_source", "_first", "_place"]).withColumn("slot", slot)
+    sources = docs.sparkSession.createDataFrame([(k, -(-n // block), float(weights[k])) for k, n in sizes.items()],
+                                                "_source string, _blocks long, _weight double")
+
+    timetable = sources.repartition(1).mapInArrow(_timetable, "_source string, _chunk long, _slots array<long>")
+    # each range of documents gets the slots of its own blocks, so documents are dealt out only once
+    ranges = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .withColumn("_first", F.expr(f"_before div {block}"))
+              .withColumn("_last", F.expr(f"(_before + _n - 1) div {block}"))
+              .withColumn("_chunk", F.explode(F.expr(f"sequence(_first div {CHUNK}, _last div {CHUNK})"))))
+    slots = (ranges.join(timetable, ["_source", "_chunk"]).groupBy("_source", "_range", "_before", "_first", "_last")
+             .agg(F.array_sort(F.collect_list(F.struct("_chunk", "_slots"))).alias("_chunks"))
+             .select("_source", "_range", "_before", "_first", F.slice(
+                 F.flatten("_chunks._slots"), (F.col("_first") % CHUNK + 1).cast("int"),
+                 (F.col("_last") - F.col("_first") + 1).cast("int")).alias("_slots")))
+    place = F.row_number().over(Window.partitionBy("_source", "_range").orderBy("_order", id_col)) - 1
+    return (docs.withColumn("_place", place).join(slots, ["_source", "_range"])
+            .withColumn("_nth", F.col("_before") + F.col("_place"))
+            .withColumn("slot", F.get("_slots", F.expr(f"cast(_nth div {block} - _first as int)")))
             .select(*kept, "slot", (F.col("slot") * block + F.col("_nth") % block).alias("position")))

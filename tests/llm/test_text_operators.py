@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from ladderlake.llm.fingerprints import hashes, likeness, winnow
 from ladderlake.llm.jaccard import near_duplicates
 from ladderlake.llm.language import identify_languages, learn_profiles
 from ladderlake.llm.licenses import scan_licenses
-from ladderlake.llm.mixing import frame, interleave, shares
+from ladderlake.llm.mixing import interleave, order
 from ladderlake.llm.repeats import without_repeats
 from ladderlake.llm.tokens import token_counts
 from ladderlake.llm.urls import Rule, judge_urls, labelled_by_words, with_host_and_path
@@ -139,16 +140,42 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
-def test_every_source_stays_within_a_block_of_its_share(docs):
-    quotas = shares({"a": 5.0, "b": 3.0, "c": 0.1}, 100)
-    assert sum(quotas.values()) == 100
-    seen = dict.fromkeys(quotas, 0)
-    for slot, name in enumerate(frame(quotas), 1):
-        seen[name] += 1
-        assert all(abs(seen[k] - n * slot / 100) < 1 for k, n in quotas.items())
+def exact_shares(blocks: list, weights: list):
+    """Each source's blocks after every slot if slots could be divided by weight among the sources that have some left."""
+    weights, done = [Fraction(w) for w in weights], [Fraction(0)] * len(blocks)
+    for _ in range(sum(blocks)):
+        slot = Fraction(1)
+        while slot:
+            left = [k for k, n in enumerate(blocks) if done[k] < n]
+            total = sum(weights[k] for k in left)
+            step = min(slot, *((blocks[k] - done[k]) * total / weights[k] for k in left))
+            for k in left:
+                done[k] += step * weights[k] / total
+            slot -= step
+        yield done
+
+
+@pytest.mark.parametrize("blocks, weights", [
+    ([1500] * 3, [1.0] * 3), ([1070, *[112] * 19], [9.5, *[1.0] * 19]), ([3000, 4], [0.999, 0.001]),
+    ([300, 200, 100, 7, 1, 0], [0.1, 0.7, 0.3, 2.0, 0.01, 1.0])])
+def test_every_source_stays_within_a_block_of_its_weight(blocks, weights):
+    seen = [0] * len(blocks)
+    for k, exact in zip(order(blocks, weights), exact_shares(blocks, weights), strict=True):
+        seen[k] += 1
+        assert all(abs(n - x) < 1 for n, x in zip(seen, exact))
+    assert seen == blocks
+
+
+def test_mixed_documents_keep_to_the_order_of_sources(spark, docs):
     got = interleave(docs, block=2).collect()
     assert len({r.position for r in got}) == len(got) == docs.count()
     assert interleave(docs.limit(0)).count() == 0
+    many = spark.range(9000).selectExpr("id as doc_id", "if(id % 3 = 0, 'a', if(id % 7 = 0, 'b', 'c')) as source")
+    rows = sorted(interleave(many, {"a": 1.0, "b": 0.5, "c": 2.0}, block=4).collect(), key=lambda r: r.position)
+    sizes = [sum(r.source == k for r in rows) for k in "abc"]
+    want = ["abc"[k] for k in order([-(-n // 4) for n in sizes], [1.0, 0.5, 2.0])]
+    assert len({r.doc_id for r in rows}) == len({r.position for r in rows}) == 9000
+    assert [k for k, _ in itertools.groupby((r.slot, r.source) for r in rows)] == list(enumerate(want))
 
 
 def test_urls(spark):
