@@ -29,8 +29,6 @@ BLOCK = 16
 ROWS_PER_RANGE = 5_000
 #: Slots of one source that are handed on in one row.
 CHUNK = 64
-#: Sizes of sources are collected, so sources are named collections, not single sites.
-MAX_SOURCES = 1_000
 
 
 def order(blocks: list[int], weights: list[float]) -> Iterator[int]:
@@ -108,14 +106,15 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, flatten
     docs = docs.withColumn("_range", F.expr(f"_order div {(1 << 63) // (ranges + 1)}"))
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     counts = stored(docs.groupBy("_source", "_range").agg(F.count("*").alias("_n")))
-    sizes = dict(counts.groupBy("_source").agg(F.sum("_n")).limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-    weights = weights or {k: n ** flatten for k, n in sizes.items()}
-    if missing := [k for k in sizes if weights.get(k, 0) <= 0]:
-        raise ValueError(f"sources without a weight above 0: {missing[:5]}")
-    sources = docs.sparkSession.createDataFrame([(k, -(-n // block), float(weights[k])) for k, n in sizes.items()],
-                                                "_source string, _blocks long, _weight double")
+    sizes = counts.groupBy("_source").agg(F.sum("_n").alias("_size"))
+    if weights:
+        given = docs.sparkSession.createDataFrame([(k, float(w)) for k, w in weights.items()], "_source string, _weight double")
+        sizes = stored(sizes.join(given, "_source", "left"))
+        if missing := [r[0] for r in sizes.where("coalesce(_weight, 0) <= 0").select("_source").limit(5).collect()]:
+            raise ValueError(f"sources without a weight above 0: {missing}")
+    else:
+        sizes = sizes.withColumn("_weight", F.pow("_size", F.lit(float(flatten))))
+    sources = sizes.select("_source", F.expr(f"(_size + {block - 1}) div {block}").alias("_blocks"), "_weight")
 
     timetable = sources.repartition(1).mapInArrow(_timetable, "_source string, _chunk long, _slots array<long>")
     # each range of documents gets the slots of its own blocks, so documents are dealt out only once

@@ -178,6 +178,15 @@ def test_mixed_documents_keep_to_the_order_of_sources(spark, docs):
     assert [k for k, _ in itertools.groupby((r.slot, r.source) for r in rows)] == list(enumerate(want))
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    sites = spark.range(4500).selectExpr("id as doc_id", "concat('site', id % 1500) as source")
+    rows = interleave(sites, block=2).collect()
+    assert len({r.doc_id for r in rows}) == len({r.position for r in rows}) == 4500
+    assert {r.slot for r in rows} == set(range(3000))
+    with pytest.raises(ValueError, match="without a weight"):
+        interleave(sites, {"site1": 1.0})
+
+
 def test_urls(spark):
     urls = ["http://WWW.x.net/a?q#f", "x.net/a", None, "https://example.net/en/1", "http://a.org/fr/", "http://net", "http://spam-farm.com/x/y"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, label string")
