@@ -3,6 +3,8 @@
 A seed is a fixed mask over a few neighbouring words: it names the words at its set
 positions and ignores the others.  Documents and benchmark items that share a seed are
 laid over each other there, and the longest stretch in which most words agree is measured.
+Exchanged words near its ends can make that stretch too short; then the whole overlap is
+searched for a range that is long enough and agrees in four words of five.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ MASKS = ("11101001011", "11010010111", "10111001101", "11001110011")
 LEAST_WORDS = 13
 # What an exchanged word costs against one that agrees, when a stretch is measured.
 MISMATCH = 2
+# Words of five that must agree where exchanged words near the ends count, too.
+AGREEING = 4
 
 _FILTER_BITS = 24
 
@@ -84,6 +88,24 @@ def longest_stretch(same: np.ndarray) -> tuple[int, int]:
     return int(total[:end + 1].argmin()), end
 
 
+def longest_alike(same: np.ndarray) -> tuple[int, int]:
+    """The longest range in which AGREEING words of five agree, or more."""
+    total = np.concatenate(([0], np.cumsum(np.where(same, 5 - AGREEING, -AGREEING))))
+    # a range agrees enough if the total doesn't fall over it; the highest total from each place on never rises
+    highest = np.maximum.accumulate(total[::-1])[::-1]
+    ends = np.searchsorted(-highest, -total, "right") - 1
+    start = int((ends - np.arange(len(total))).argmax())
+    return start, int(ends[start])
+
+
+def passage(same: np.ndarray, least: int) -> tuple[int, int] | None:
+    """The range of an overlap that counts as a passage of ``least`` words or more, if there is one."""
+    for start, end in (longest_stretch(same), longest_alike(same)):
+        if end - start >= least:
+            return start, end
+    return None
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns: id, text, hits (item, shift, words)."""
     for b in slices(batches, 1):
@@ -93,10 +115,10 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for hit in hits:
                 item, shift = np.array(hit["words"], np.int64), hit["shift"]
                 lo, hi = max(0, -shift), min(len(item), len(own) - shift)
-                start, end = longest_stretch(own[lo + shift:hi + shift] == item[lo:hi])
-                if end - start >= min(LEAST_WORDS, len(item)):
-                    same = int((own[lo + shift + start:lo + shift + end] == item[lo + start:lo + end]).sum())
-                    out.append((i, hit["item"], lo + shift + start, end - start, same, len(item)))
+                same = own[lo + shift:hi + shift] == item[lo:hi]
+                if found := passage(same, min(LEAST_WORDS, len(item))):
+                    start, end = found
+                    out.append((i, hit["item"], lo + shift + start, end - start, int(same[start:end].sum()), len(item)))
         columns = list(zip(*out)) or [()] * 6
         yield pa.RecordBatch.from_arrays(
             [b.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], b.schema.field(2).type.value_type.field("item").type),
@@ -110,7 +132,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     Returns the document's id, the item's id as ``item_id``, ``first_word`` and ``n_words`` of
     the stretch, ``n_same`` (words that agree) and ``item_words``.  Case and punctuation
-    don't matter.  A stretch has 13 words at least, or the whole item where that is shorter.
+    don't matter.  A stretch has 13 words at least, or the whole item where that is shorter;
+    exchanged words count as part of it, also near its ends, while four of five words agree.
     Null and empty texts overlap with nothing, rows without an id are left out, and repeated
     items count once for each id.
     """

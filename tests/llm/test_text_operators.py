@@ -115,6 +115,22 @@ def test_benchmark_passages_are_found_with_exchanged_words(spark):
         (1, 0, 50, 40, 40), (2, 2, 0, 40, 38), (6, 5, 3, 3, 3)]
 
 
+def test_exchanged_words_near_the_ends_hide_no_passage(spark):
+    rng = random.Random(2)
+    words = lambda n: ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(n)]
+    items = {n: words(n) for n in (15, 16)}
+    docs, want = [], set()
+    for n, item in items.items():
+        for pair in itertools.combinations(range(n), 2):
+            copy = [f"changed{k}" if k in pair else w for k, w in enumerate(item)]
+            want.add((len(docs), n, n - 2))
+            docs.append((len(docs), " ".join(words(5) + copy + words(5))))
+    got = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
+                             spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id int, text string"))
+    found = {(r.doc_id, r.item_id) for r in got.collect()}
+    assert found == {x[:2] for x in want}
+
+
 def test_licences(spark):
     docs = [(1, "Released under the MIT License. CC-BY, cc by"), (2, "All  rights\nreserved"), (3, "cc, then by"), (4, None), (5, "")]
     got = {r.doc_id: tuple(r)[1:7] for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
