@@ -40,9 +40,9 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage long enough to be evidence; an item such as 'yes' drops nothing."""
     found = benchmark_overlaps(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return having(docs, stored(found.select("doc_id").distinct()), "doc_id", "left_anti")
+    return having(docs, stored(found.where("evident").select("doc_id").distinct()), "doc_id", "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

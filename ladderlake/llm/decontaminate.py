@@ -23,6 +23,8 @@ from ladderlake.llm.words import ALPHANUMERIC, STEP, lists, mixed, runs_of, slic
 MASKS = ("11101001011", "11010010111", "10111001101", "11001110011")
 # Shortest stretch that counts; a shorter item must be there as a whole.
 LEAST_WORDS = 13
+# Words that must agree before a stretch is evidence that a text was copied; fewer stand in any text.
+EVIDENT_WORDS = 8
 # What an exchanged word costs against one that agrees, when a stretch is measured.
 MISMATCH = 2
 # Words of five that must agree where exchanged words near the ends count, too.
@@ -131,8 +133,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """Every stretch of a document that stands in a benchmark item, too, even with some words exchanged.
 
     Returns the document's id, the item's id as ``item_id``, ``first_word`` and ``n_words`` of
-    the stretch, ``n_same`` (words that agree) and ``item_words``.  Case and punctuation
-    don't matter.  A stretch has 13 words at least, or the whole item where that is shorter;
+    the stretch, ``n_same`` (words that agree), ``item_words`` and ``evident``: false for hits
+    of items so short that texts have them by chance.  Case and punctuation don't matter.
+    A stretch has 13 words at least, or the whole item where that is shorter;
     exchanged words count as part of it, also near its ends, while four of five words agree.
     Null and empty texts overlap with nothing, rows without an id are left out, and repeated
     items count once for each id.
@@ -154,4 +157,4 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
              .groupBy("id").agg(F.collect_list(F.struct("item", "shift", "words")).alias("hits")))
     return (with_facts(texts, stored(found), "id").select("id", "text", "hits")
             .mapInArrow(_verified, f"id {kind}, item {item_kind}, first_word long, n_words long, n_same long, item_words long")
-            .distinct().withColumnsRenamed({"id": id_col, "item": "item_id"}))
+            .distinct().withColumn("evident", F.col("n_same") >= EVIDENT_WORDS).withColumnsRenamed({"id": id_col, "item": "item_id"}))

@@ -12,6 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from corpus_pipeline import no_benchmark_text
 from ladderlake.llm import html
 from ladderlake.llm.decontaminate import benchmark_overlaps
 from ladderlake.llm.fingerprints import hashes, likeness, winnow
@@ -131,6 +132,15 @@ def test_exchanged_words_near_the_ends_hide_no_passage(spark):
     assert found == {x[:2] for x in want}
 
 
+def test_very_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    copied = "nine words that stand in the benchmark just so"
+    spark.createDataFrame([(1, "yes"), (2, copied)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Yes, it rains."), (2, f"He wrote: {copied}."), (3, "no")], "doc_id long, text string")
+    found = benchmark_overlaps(docs, spark.read.parquet(f"{tmp_path}/benchmark.parquet")).collect()
+    assert sorted((r.doc_id, r.item_id, r.evident) for r in found) == [(1, 1, False), (2, 2, True)]
+    assert sorted(r.doc_id for r in no_benchmark_text(spark, docs, str(tmp_path)).collect()) == [1, 3]
+
+
 def test_licences(spark):
     docs = [(1, "Released under the MIT License. CC-BY, cc by"), (2, "All  rights\nreserved"), (3, "cc, then by"), (4, None), (5, "")]
     got = {r.doc_id: tuple(r)[1:7] for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
