@@ -103,6 +103,8 @@ def _alike(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     bar = max(0, int(SKETCH * share - 7 * math.sqrt(SKETCH * share * (1 - share))))
 
     def group(ids: np.ndarray, maps: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        if len(ids) > COMPARED:
+            return [(ids, np.full(len(ids), ids[0]))]
         own = np.arange(len(ids))
         for i in range(len(ids)):
             other = np.flatnonzero(own != own[i])
@@ -114,6 +116,7 @@ def _alike(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []  # the last part's rows: more of them may follow
+        joined = False  # whether that part has had too many rows to compare: then one stands for all, those to come too
 
         def links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
             a, b = (np.concatenate([p[k] for p in pairs] or [np.zeros(0, np.int64)]) for k in (0, 1))
@@ -125,16 +128,23 @@ def _alike(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             maps = np.frombuffer(b"".join(b.column(2).to_pylist()), np.uint8).reshape(-1, SKETCH)
             if held:
                 part, ids, maps = (np.concatenate(x) for x in zip(held, (part, ids, maps)))
+            out = []
+            if joined:
+                more = int(np.append(part != part[0], True).argmax())
+                out.append((ids[:more], np.full(more, ids[0])))
+                part, ids, maps = (np.concatenate((x[:1], x[more:])) for x in (part, ids, maps))
             cuts = np.flatnonzero(np.append(True, np.diff(part) != 0)[:len(part)])
-            sizes, out = np.diff(np.append(cuts, len(part))), []
+            sizes = np.diff(np.append(cuts, len(part)))
             twos = cuts[:-1][sizes[:-1] == 2]
             twos = twos[(maps[twos] == maps[twos + 1]).sum(1) >= bar]
             out.append((ids[twos], ids[twos + 1]))
             for at, n in zip(cuts[:-1][sizes[:-1] > 2], sizes[:-1][sizes[:-1] > 2]):
                 out += group(ids[at:at + n], maps[at:at + n])
             rest = cuts[-1] if len(cuts) else 0
+            joined = joined and rest == 0
             if len(part) - rest > COMPARED:
-                out.append((ids[rest:], np.full(len(ids) - rest, ids[rest])))
+                joined = True
+                out += group(ids[rest:], maps[rest:])
                 held = [part[rest:rest + 1], ids[rest:rest + 1], maps[rest:rest + 1]]
             else:
                 held = [part[rest:], ids[rest:], maps[rest:]]

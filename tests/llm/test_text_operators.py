@@ -10,10 +10,11 @@ import string
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import no_benchmark_text
-from ladderlake.llm import html
+from ladderlake.llm import html, jaccard
 from ladderlake.llm.decontaminate import benchmark_overlaps
 from ladderlake.llm.fingerprints import hashes, likeness, winnow
 from ladderlake.llm.jaccard import near_duplicates
@@ -73,6 +74,19 @@ def test_near_duplicates_equal_all_pairs(docs, texts, n, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 3, 4, 50])
+def test_sets_of_a_very_common_part_are_all_joined(monkeypatch, rows_per_batch):
+    monkeypatch.setattr(jaccard, "COMPARED", 5)
+    parts = [1] * 2 + [2] * 15 + [3] * 2 + [4] * 9
+    sketches = [bytes([i]) * jaccard.SKETCH for i in range(len(parts))]  # no two are alike
+    table = pa.table({"part": parts, "id": range(len(parts)), "sketch": sketches})
+    group = list(range(len(parts)))
+    for b in jaccard._alike(90)(iter(table.to_batches(rows_per_batch))):
+        for i, low in zip(*(c.to_pylist() for c in b.columns)):
+            group = [group[low] if g == group[i] else g for g in group]
+    assert len(set(group[2:17])) == len(set(group[19:])) == 1 and len(set(group)) == 6
+
+
 @pytest.mark.parametrize("window", [1, 5, 13, 20])
 def test_repeats_equal_a_search_of_every_window(docs, texts, window):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
