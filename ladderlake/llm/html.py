@@ -25,8 +25,10 @@ from ladderlake.llm.words import FOLDED, slices, words_of
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 24
 TRAINING_PAGES, EPOCHS, BATCH = 600, 12, 24
 
+# A self-closed svg has no content; on the other skipped elements, which are HTML's own, the slash means nothing.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|$)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PART = re.compile(r"[a-z]+")

@@ -259,6 +259,12 @@ def test_blocks_and_gradients_of_the_labeller():
         w[at] += 1e-3
 
 
+def test_text_after_a_self_closed_svg_is_kept():
+    page = "<p>a<svg class='x>y' viewBox=\"0 0 1 1\" />b</p><svg/><p>c</p><svg><path d='M0'/><text>no</text></svg><p>d</p>"
+    assert [b.text for b in html.blocks(page)] == ["ab", "c", "d"]
+    assert [b.text for b in html.blocks("<p>a</p><svg width='1'><path/>no")] == ["a"]
+
+
 def test_main_texts_of_made_up_pages(spark):
     words = [a + b for a in "mnprst" for b in ("ala", "ero", "ibu", "ona")]
     pages = [(1, "<nav><a href=x>home</a></nav><article><h1>Mala nero</h1><p>Pibu rona mala.</p></article><footer>terms</footer>"), (2, None), (3, "")]
