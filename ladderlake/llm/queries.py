@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlake.llm.decontaminate import benchmark_overlaps
+from ladderlake.llm.filter_audit import audit_filters, with_earlier_copy
 from ladderlake.llm.html import main_texts
 from ladderlake.llm.jaccard import near_duplicates
 from ladderlake.llm.language import identify_languages, learn_profiles
 from ladderlake.llm.licenses import scan_licenses
 from ladderlake.llm.mixing import interleave
+from ladderlake.llm.negatives import hard_negatives
 from ladderlake.llm.repeats import without_repeats
+from ladderlake.llm.tables import stored
 from ladderlake.llm.tokens import token_counts
+from ladderlake.llm.topk import top_k
 from ladderlake.llm.urls import Rule, judge_urls, labelled_by_words, with_host_and_path
 
 
@@ -85,3 +89,41 @@ def article_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article of each page, without menus, notices, adverts, comments and the like."""
     pages = _table(spark, root, "pages").select(F.struct("page_id", "url").alias("page"), "html")
     return main_texts(pages, "page").select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the greatest inner product for every fiftieth vector, searched among all others."""
+    rows = _table(spark, root, "embeddings")
+    found = top_k(rows, rows.where("vec_id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def negatives_of_anchors(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Each seventh vector first takes the next of the ten labels, so that close vectors of different labels exist.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_table(spark, root, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each language, in all 120 orders.
+
+    A: under 100 words.  B: under 80 % distinct words.  C: over 10 % capitals.  D: symbols of code or tables.
+    E: copies of an earlier document.  ``good_lost`` and ``toxic_lost`` count removed documents labelled so.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    docs = _table(spark, root, "documents").select("doc_id", "lang", text.alias("text"), words.alias("words"))
+    facts = stored(docs.select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.sha2("text", 256).alias("digest"),
+        (F.size("words") < 100).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 80 * F.size("words")).alias("B"),
+        (100 * F.length(F.regexp_replace("text", "[^A-Z]+", "")) > 10 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D")))
+    labels = _table(spark, root, "labels").where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = with_earlier_copy(facts, "doc_id", "digest").join(labels, "doc_id", "left")
+    fails = {name: F.col(name) for name in "ABCD"} | {"E": F.col("has_earlier_copy")}
+    return audit_filters(marked, fails, F.col("lang"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
