@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlake.operators import book as book_ops
-from ladderlake.operators import feeds, history, minutes, snapshots, updates
+from ladderlake.operators import feeds, history, minutes, resync, snapshots, updates
 from ladderlake.plans.feeds import classified_messages
 from ladderlake.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEVEL_KEY
 from ladderlake.settings import use_utc
@@ -161,6 +161,12 @@ def history_from_depth_feed(spark: SparkSession, root: str) -> DataFrame:
     return history.build_history(seed_history(spark, root), ups)
 
 
+def resync_book_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version built from the depth feed, with levels corrected, added and emptied by every later snapshot."""
+    levels = feeds.depth_levels(classified_messages(spark, root, ["depth"], distinct=False))
+    return resync.resync_history(levels, valid_snapshots(spark, root))
+
+
 def stale_updates(spark: SparkSession, root: str) -> DataFrame:
     """Update rows whose id is not above their level's open stored version."""
     seeds, _ = history.choose_open_seeds(_read(spark, root, "level_history"))
