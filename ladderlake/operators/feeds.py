@@ -80,7 +80,8 @@ def trade_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def _with_threshold(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+def with_threshold(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add each row's ``min_val_usd``; tickers without a threshold are dropped."""
     th = broadcast_if_small(thresholds.select("ticker", "min_val_usd"))
     return rows.join(th, "ticker", "inner")
 
@@ -88,7 +89,7 @@ def _with_threshold(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
 def large_trades(trades: DataFrame, thresholds: DataFrame, inclusive: bool = True) -> DataFrame:
     """Aggregate trades whose notional reaches the ticker's threshold (inclusive by default)."""
     agg = trades.where(F.col("feed") == "aggTrade")
-    j = _with_threshold(agg, thresholds)
+    j = with_threshold(agg, thresholds)
     cond = (F.col("val_usd") >= F.col("min_val_usd")) if inclusive else (F.col("val_usd") > F.col("min_val_usd"))
     return j.where(cond).select(
         "recv_seq", "ticker", "side", "price", "quantity", "val_usd", "event_ts", "agg_trade_id",
@@ -149,7 +150,7 @@ def force_order_rows(classified: DataFrame) -> DataFrame:
 
 def large_liquidations(liquidations: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Liquidations whose filled notional is strictly above the ticker's threshold."""
-    j = _with_threshold(liquidations, thresholds)
+    j = with_threshold(liquidations, thresholds)
     return j.where(F.col("val_usd") > F.col("min_val_usd")).select(
         "recv_seq", "ticker", "side", "liq_type", "price", "quantity_filled", "val_usd", "min_val_usd",
         "event_ts", "recv_ts",

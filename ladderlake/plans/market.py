@@ -89,7 +89,7 @@ def sample_depth_min_gap(spark: SparkSession, root: str, every_seconds: int = 30
 # what some of the aggregates above return; tests compare the jobs with it.
 # Good messages: one row per landing, valid envelope, '@' in the stream, a known
 # ticker; the feed is the first case-sensitive match on the stream token.
-_GOOD_MESSAGES = r"""
+GOOD_MESSAGES_SQL = r"""
 WITH landed AS (SELECT DISTINCT ON (recv_seq) * FROM market_messages),
 env AS (
   SELECT recv_seq, recv_ts, value, json_extract_string(value, '$.stream') AS stream
@@ -116,7 +116,7 @@ agg_trades AS (
     FROM good WHERE feed = 'aggTrade') WHERE k = 1)
 """
 
-VWAP_BY_HOUR_SQL = _GOOD_MESSAGES + """
+VWAP_BY_HOUR_SQL = GOOD_MESSAGES_SQL + """
 SELECT ticker, to_timestamp((trade_ms // 3600000) * 3600) AS hour_start,
        CASE WHEN sum(quantity) <> 0
             THEN CAST(sum(CAST(CAST(price AS DECIMAL(38,8)) * 100000000 AS HUGEINT)
@@ -126,7 +126,7 @@ SELECT ticker, to_timestamp((trade_ms // 3600000) * 3600) AS hour_start,
 FROM agg_trades GROUP BY ticker, trade_ms // 3600000
 """
 
-TRADE_FLOW_BY_HOUR_SQL = _GOOD_MESSAGES + """
+TRADE_FLOW_BY_HOUR_SQL = GOOD_MESSAGES_SQL + """
 SELECT ticker, to_timestamp((trade_ms // 3600000) * 3600) AS hour_start,
        coalesce(sum(val_usd) FILTER (WHERE NOT maker), 0) AS buy_usd,
        coalesce(sum(val_usd) FILTER (WHERE maker), 0) AS sell_usd,
@@ -137,7 +137,7 @@ SELECT ticker, to_timestamp((trade_ms // 3600000) * 3600) AS hour_start,
 FROM agg_trades GROUP BY ticker, trade_ms // 3600000
 """
 
-CLOSED_KLINES_SQL = _GOOD_MESSAGES + """
+CLOSED_KLINES_SQL = GOOD_MESSAGES_SQL + """
 , k AS (
   SELECT recv_seq, ticker, json_extract_string(value, '$.data.k.i') AS interval,
          CAST(json_extract(value, '$.data.k.t') AS BIGINT) AS open_ms, CAST(json_extract(value, '$.data.k.T') AS BIGINT) AS close_ms,
@@ -155,7 +155,7 @@ SELECT ticker, interval, make_timestamp(open_ms * 1000) AS open_ts,
 FROM k GROUP BY ticker, interval, open_ms
 """
 
-TRADE_CANDLES_SQL = _GOOD_MESSAGES + """
+TRADE_CANDLES_SQL = GOOD_MESSAGES_SQL + """
 , trades AS (
   SELECT * FROM (
     SELECT recv_seq, ticker,
