@@ -222,9 +222,12 @@ def classify_messages(messages: DataFrame, thresholds: DataFrame, feeds: list[st
         .when(F.col("min_val_usd").isNull(), F.lit("unknown_ticker"))
         .when(F.coalesce(field_bad, F.lit(False)), F.lit("bad_field"))
     )
+    # A filter on a plain column would be moved below this step together with all that the reason is made of,
+    # so every message would be parsed twice.  Spark doesn't move filters below a generated column.
+    df = df.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
     out = df.select(
         "recv_seq", "recv_ts", "conn_id", "value", "stream", "ticker", "feed", "min_val_usd",
-        reason.alias("reason"), "data_E", "data_T", *wanted,
+        "reason", "data_E", "data_T", *wanted,
     )
     # Copies of one landing are identical, so they can be dropped after extraction:
     # the shuffle then carries only the columns a caller keeps, not the raw JSON.

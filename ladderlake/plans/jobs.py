@@ -12,17 +12,17 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import ladderlake
 from ladderlake.functions.times import floor_time, hour_start
-from ladderlake.operators import book as book_ops
-from ladderlake.operators import feeds, history, messages, snapshots, updates
+from ladderlake.operators import feeds, messages, snapshots, updates
+from ladderlake.plans import loads
 from ladderlake.plans.book import _read, merge_level_history
 from ladderlake.plans.feeds import classified_messages
-from ladderlake.schemas import BOOK_COLUMNS, HISTORY_COLUMNS, LEVEL_KEY
-from ladderlake.settings import open_end, run_dir, use_utc
+from ladderlake.schemas import BOOK_COLUMNS, LEVEL_KEY
+from ladderlake.settings import run_dir, use_utc
 from ladderlake.sources import sinks
 
 FEED_OUTPUTS = ["depth", "trade", "agg_trade", "large_trade", "kline", "liquidation", "force_order",
@@ -234,117 +234,17 @@ def _split_key_repeats(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFr
 
 # ---- incremental load ---------------------------------------------------------------------------
 
-def level_runs(rows: DataFrame) -> DataFrame:
-    """Number each level's files into runs that can be merged as one batch.
-
-    A file starts a new run on a level when one of its ids there is not above
-    every id of that level in earlier files.  Inside a run, ids rise from file
-    to file, so merging the run at once equals merging its files one by one.
-    The window runs over per-(level, file) summaries, one row per file a level
-    appears in, so its partitions are bounded by the number of files.
-    """
-    per_file = rows.groupBy(*LEVEL_KEY, "file_name").agg(
-        F.min("last_update_id").alias("_min"), F.max("last_update_id").alias("_max")
-    )
-    w = Window.partitionBy(*LEVEL_KEY).orderBy("file_name")
-    prev_max = F.max("_max").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = per_file.select(*LEVEL_KEY, "file_name",
-                              F.coalesce(F.col("_min") <= prev_max, F.lit(False)).alias("_conflict"))
-    run_no = F.sum(F.col("_conflict").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return flagged.select(*LEVEL_KEY, "file_name", run_no.alias("run_no"))
-
-
 def load_update_files(spark: SparkSession, root: str, out: str | None = None,
                       previous: str | None = None) -> DataFrame:
-    """Incremental load of the update files, in name order, into the stored book and history.
-
-    Equivalent to merging files one at a time, but each merge round takes, for
-    every level, the longest stretch of files whose ids rise, so the number of
-    rounds is the largest number of out-of-order files seen by any single level.
-    Every round reads the open versions written by the previous one and runs the
-    history rule only on the levels its rows touch; the other open versions are
-    carried over unchanged.
-
-    A run writes its book, history and list of loaded files to ``out`` (a fresh run
-    folder by default).  With ``previous``, the ``out`` of an earlier run, it starts
-    from that book and history and loads only files that are not on that list.  The
-    list is written last, so a run that broke off counts as not done.
+    """Incremental load of the update files, in name order, into the stored book and history; returns the history.
+
+    The load leaves its state in the folder ``out`` (a fresh run folder by default).  With ``previous``, the ``out`` of
+    an earlier load, it goes on from there and takes only files that are not loaded yet (see ``plans.loads``).
     """
-    use_utc(spark)
-    run = out or run_dir(spark, "update_load")
-    if out is not None and sinks.path_exists(spark, out):
-        raise ValueError(f"{out} exists: every load needs a folder of its own")
-    files = _read(spark, root, "depth_files")
-    rows, loaded = updates.update_rows(files), updates.in_load_set(files)
-    if previous is None:
-        stored, stored_book = _read(spark, root, "level_history"), _read(spark, root, "book_levels")
-    else:
-        done = spark.read.parquet(f"{previous}/_done").select("ticker", "file_name")
-        # Rows are told from re-sent copies over all files before the loaded ones are left out.
-        rows, loaded = (df.join(done, ["ticker", "file_name"], "left_anti") for df in (rows, loaded))
-        stored, stored_book = _loaded_history(spark, previous), spark.read.parquet(f"{previous}/book")
-    sinks.write_plain(updates.update_quarantine(loaded), f"{run}/quarantine")
-
-    staged = rows.join(level_runs(rows), LEVEL_KEY + ["file_name"])
-    sinks.write_partitioned(staged, f"{run}/_updates", ["run_no"])
-    staged = sinks.read_written(spark, f"{run}/_updates", like=staged)
-    last = staged.agg(F.max("run_no")).first()[0]
-    rounds = 0 if last is None else last + 1
-
-    def open_versions(k: int) -> str:
-        """Where the open versions stand after ``k`` rounds."""
-        return f"{run}/history/open" if k == rounds else f"{run}/_open/round={k}"
-
-    seeds, rest = history.choose_open_seeds(stored)
-    sinks.write_plain(rest.select(*HISTORY_COLUMNS), f"{run}/history/rest")
-    sinks.write_plain(seeds.select(*HISTORY_COLUMNS), open_versions(0))
-
-    is_open = F.col("scd_to_date") == open_end()
-    for k in range(rounds):
-        current = sinks.read_written(spark, open_versions(k))
-        batch = staged.where(F.col("run_no") == k)
-        touched = batch.select(*LEVEL_KEY).distinct()
-        merged = history.merge_batch(current.join(touched, LEVEL_KEY, "left_semi"), batch.select(*BOOK_COLUMNS),
-                                     stored_input=True)
-        sinks.write_plain(merged, f"{run}/_merged/round={k}")
-        merged = sinks.read_written(spark, f"{run}/_merged/round={k}")
-        untouched = current.join(touched, LEVEL_KEY, "left_anti").select(*HISTORY_COLUMNS)
-        sinks.write_plain(untouched.unionByName(merged.where(is_open).select(*HISTORY_COLUMNS)), open_versions(k + 1))
-
-    if rounds:
-        merged_all = sinks.read_written(spark, f"{run}/_merged")
-        sinks.write_plain(merged_all.where(~is_open).select(*HISTORY_COLUMNS), f"{run}/history/closed")
-        sinks.write_plain(_file_log(merged_all, staged), f"{run}/log")
-    sinks.write_plain(book_ops.upsert_book(stored_book, staged.select(*BOOK_COLUMNS, "file_name")), f"{run}/book")
-    now_done = loaded.select("ticker", "file_name").distinct()
-    if previous is not None:
-        now_done = now_done.unionByName(done)
-    sinks.write_plain(now_done.withColumn("done_at", F.current_timestamp()), f"{run}/_done")
-    return _loaded_history(spark, run)
-
-
-def _loaded_history(spark: SparkSession, run: str) -> DataFrame:
-    """The history that a run of ``load_update_files`` left in its folder."""
-    parts = [sinks.read_written(spark, f"{run}/history/{part}") for part in ("rest", "open", "closed")]
-    whole = parts[0].unionByName(parts[1])
-    return (whole if parts[2] is None else whole.unionByName(parts[2])).select(*HISTORY_COLUMNS)
-
-
-def _file_log(merged: DataFrame, batch: DataFrame) -> DataFrame:
-    """One run-log row per file: versions its rows opened and closed."""
-    keyed = batch.select(*LEVEL_KEY, "last_update_id", "file_name")
-    opened = history.opened_versions(merged).join(keyed, LEVEL_KEY + ["last_update_id"]).groupBy(
-        "ticker", "file_name").agg(F.count(F.lit(1)).alias("opened"))
-    closers = merged.where(F.col("next_update_id").isNotNull()).select(
-        *LEVEL_KEY, F.col("next_update_id").alias("last_update_id"))
-    closed = closers.join(keyed, LEVEL_KEY + ["last_update_id"]).groupBy("ticker", "file_name").agg(
-        F.count(F.lit(1)).alias("closed"))
-    j = opened.join(closed, ["ticker", "file_name"], "full_outer").fillna(0, ["opened", "closed"])
-    return j.select(
-        F.current_timestamp().alias("ts"), F.lit("INFO").alias("level"), F.lit(ladderlake.__version__).alias("version"),
-        F.format_string("Versions closed: %d, opened: %d (%s) %s", "closed", "opened", "ticker", "file_name")
-        .alias("message"),
-    )
+    out = out or run_dir(use_utc(spark), "update_load")
+    loads.load_files(spark, _read(spark, root, "depth_files"), out, previous,
+                     _read(spark, root, "book_levels"), _read(spark, root, "level_history"))
+    return loads.loaded_history(spark, out)
 
 
 def incremental_vs_batch_history_diff(spark: SparkSession, root: str) -> DataFrame:

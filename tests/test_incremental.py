@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from ladderlake.operators import updates
-from ladderlake.plans import jobs
+from ladderlake.plans import loads
 from ladderlake.sources.tables import read_table
 
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
@@ -15,7 +18,7 @@ FIELDS = ["ticker", "side", "price_text", "quantity_text", "price", "quantity",
 
 
 def file_by_file(history_rows, update_rows):
-    """Walk each ticker's files in name order, merging one file at a time."""
+    """Walk each ticker's files in name order, merging one file at a time: all versions, and counts for each file."""
     opened = defaultdict(list)
     rest = []
     for r in history_rows:
@@ -32,26 +35,55 @@ def file_by_file(history_rows, update_rows):
     files = defaultdict(lambda: defaultdict(list))
     for u in update_rows:
         files[(u["ticker"], u["file_name"])][(u["ticker"], u["side"], u["price"])].append(u)
-    out = list(rest)
+    out, counts = list(rest), {}
     for key in sorted(files):
+        opened_by, closed_by = 0, 0
         for level, rows in files[key].items():
             for u in sorted(rows, key=lambda r: r["last_update_id"]):
                 cur = state.get(level)
                 if cur is not None and (u["last_update_id"] <= cur["last_update_id"] or u["quantity"] == cur["quantity"]):
                     continue
+                opened_by += 1
                 if cur is not None:
+                    closed_by += 1
                     cur["scd_to_date"] = u["event_ts"]
                     out.append(cur)
                 new = {f: u[f] for f in FIELDS if f in u}
                 new["scd_from_date"], new["scd_to_date"] = u["event_ts"], OPEN
                 state[level] = new
+        counts[key] = (sum(len(rows) for rows in files[key].values()), opened_by, closed_by)
     out.extend(state.values())
-    return Counter(tuple(r[f] for f in FIELDS) for r in out)
+    return Counter(tuple(r[f] for f in FIELDS) for r in out), counts
+
+
+def test_loads_in_instalments_match_file_by_file(spark, odd, tmp_path):
+    stored, book = read_table(spark, odd, "level_history"), read_table(spark, odd, "book_levels")
+    broken = "l2_BTCUSDT_20260310_0000_c99.feather"  # made up: a file without a usable row
+    files = read_table(spark, odd, "depth_files")
+    files = files.unionByName(files.where("ticker = 'BTCUSDT'").limit(3).withColumn("side", F.lit("?")).withColumn("file_name", F.lit(broken)))
+    files = files.checkpoint()
+    want, counts = file_by_file([r.asDict() for r in stored.collect()], [r.asDict() for r in updates.update_rows(files).collect()])
 
+    part = F.percent_rank().over(Window.partitionBy("ticker").orderBy("file_name"))
+    half = files.withColumn("_part", part).where("_part <= 0.5").drop("_part")
+    instalments, last = [half, files.where(F.col("file_name") != broken), files, files], None
+    for n, landed in enumerate(instalments):
+        loads.load_files(spark, landed, f"{tmp_path}/{n}", last, book, stored)
+        last = f"{tmp_path}/{n}"
+    for written in ("open", "book"):  # a load of one small file writes what its ticker needs, no more
+        assert {r[0] for r in spark.read.parquet(f"{tmp_path}/2/{written}").select("ticker").distinct().collect()} == {"BTCUSDT"}
+    got = loads.loaded_history(spark, last)
+    assert Counter(tuple(r[f] for f in FIELDS) for r in got.collect()) == want
 
-def test_incremental_load_matches_file_by_file(spark, odd):
-    hist = [r.asDict() for r in read_table(spark, odd, "level_history").collect()]
-    ups = [r.asDict() for r in updates.update_rows(read_table(spark, odd, "depth_files")).collect()]
-    want = file_by_file(hist, ups)
-    got = Counter(tuple(r[f] for f in FIELDS) for r in jobs.load_update_files(spark, odd).collect())
-    assert got == want
+    landed = {(r.ticker, r.file_name): r["count"] for r in updates.in_load_set(files).groupBy("ticker", "file_name").count().collect()}
+    bad = Counter((r.ticker, r.file_name) for r in updates.update_quarantine(updates.in_load_set(files)).collect())
+    ledger = {(r.ticker, r.file_name): r for r in loads.load_ledger(spark, last).collect()}
+    assert loads.load_ledger(spark, last).count() == len(ledger)
+    assert {k: (r.rows_landed, r.rows_quarantined) for k, r in ledger.items()} == {k: (n, bad[k]) for k, n in landed.items()}
+    assert {k: (r.rows_applied, r.versions_opened, r.versions_closed) for k, r in ledger.items()} == {k: counts.get(k, (0, 0, 0)) for k in landed}
+    assert stored.count() + sum(r.versions_opened for r in ledger.values()) == sum(want.values())
+    assert ledger["BTCUSDT", broken].status == "failed" and ledger["BTCUSDT", broken].rows_landed == 3
+    logs = [spark.read.parquet(f"{tmp_path}/{n}/log") for n in range(4)]
+    errors = [r for log in logs for r in log.where("level = 'ERROR'").collect()]
+    assert len(errors) == sum(r.status == "failed" for r in ledger.values()) and any(broken in r.message for r in errors)
+    assert [logs[3].count(), *(spark.read.schema(stored.schema).parquet(f"{last}/{part}").count() for part in ("open", "closed"))] == [0, 0, 0]

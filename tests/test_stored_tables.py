@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ladderlake.operators import snapshots, updates
-from ladderlake.plans import book, feeds, jobs
+from ladderlake.plans import book, feeds, jobs, loads
 from ladderlake.sources.tables import read_table
 from tests.compare import assert_same, spark_bag
 
@@ -26,7 +26,7 @@ def test_files_landed_later_are_loaded_once(spark, odd, tmp_path):
     assert_same(spark_bag(second), at_once)
 
     def stored_book(run):
-        return spark_bag(spark.read.parquet(f"{tmp_path}/{run}/book"))
+        return spark_bag(loads.loaded_book(spark, f"{tmp_path}/{run}"))
 
     assert_same(stored_book("run2"), stored_book("whole"))
     new = {r[0] for r in spark.read.parquet(f"{tmp_path}/run2/_updates").select("file_name").distinct().collect()}
