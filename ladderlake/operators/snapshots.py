@@ -60,6 +60,20 @@ def snapshot_quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("ticker", "fetched_at", "reason", "body")
 
 
+def file_levels(rows: DataFrame) -> DataFrame:
+    """Levels of snapshot files (see ``sources.feather``) like those of :func:`snapshot_levels`.
+
+    ``level_no`` counts through the whole file.  Rows without a side, id or readable time or number are left out.
+    """
+    typed = rows.select(
+        F.upper("ticker").alias("ticker"), fetched_at_instant("recv_stamp").alias("snapshot_ts"), "last_update_id",
+        F.upper("side").alias("side"), F.col("row_no").alias("level_no"), F.col("price").alias("price_text"),
+        F.col("quantity").alias("quantity_text"), plain_decimal("price", True).alias("price"),
+        plain_decimal("quantity", True).alias("quantity"))
+    return typed.where(F.col("side").isin("BID", "ASK") & F.col("snapshot_ts").isNotNull() & F.col("last_update_id").isNotNull()
+                       & F.col("price").isNotNull() & F.col("quantity").isNotNull())
+
+
 def _levels(ladder: Column, side: str) -> Column:
     return F.transform(
         ladder,
@@ -81,7 +95,10 @@ def snapshot_levels(valid: DataFrame) -> DataFrame:
 
 
 def seed_snapshots(valid: DataFrame) -> DataFrame:
-    """Per ticker, the valid snapshot with the smallest update id (then the earliest fetch)."""
+    """Per ticker, the rows of the valid snapshot with the smallest update id (then the earliest fetch).
+
+    ``valid`` may hold snapshots or their levels.
+    """
     first = valid.groupBy("ticker").agg(F.min(F.struct("last_update_id", "snapshot_ts")).alias("_s"))
     first = first.select("ticker", F.col("_s.last_update_id").alias("last_update_id"),
                          F.col("_s.snapshot_ts").alias("snapshot_ts"))
@@ -89,11 +106,12 @@ def seed_snapshots(valid: DataFrame) -> DataFrame:
 
 
 def seed_book(valid: DataFrame) -> DataFrame:
-    """The current book seeded from each ticker's first valid snapshot.
+    """The current book seeded from each ticker's first valid snapshot."""
+    return seed_book_levels(snapshot_levels(seed_snapshots(valid)))
 
-    A price listed twice on one side keeps its first list entry.
-    """
-    levels = snapshot_levels(seed_snapshots(valid))
+
+def seed_book_levels(levels: DataFrame) -> DataFrame:
+    """The levels of one snapshot per ticker as a book; a price listed twice on one side keeps its first entry."""
     w = Window.partitionBy("ticker", "side", "price").orderBy("level_no")
     first = levels.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1)
     return first.select(
