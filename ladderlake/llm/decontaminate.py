@@ -108,19 +108,34 @@ def passage(same: np.ndarray, least: int) -> tuple[int, int] | None:
     return None
 
 
+def best_passages(own: np.ndarray, item: np.ndarray, shifts: list[int]) -> list[tuple[int, int, int]]:
+    """Start, length and number of agreeing words of each passage that a text shares with an item.
+
+    Each shift lays the item elsewhere over the text.  Where passages overlap, the one with the most agreeing words stays.
+    """
+    found = []
+    for shift in shifts:
+        lo, hi = max(0, -shift), min(len(item), len(own) - shift)
+        same = own[lo + shift:hi + shift] == item[lo:hi]
+        if at := passage(same, min(LEAST_WORDS, len(item))):
+            found.append((-int(same[at[0]:at[1]].sum()), lo + shift + at[0], at[1] - at[0]))
+    covered, out = np.zeros(len(own), bool), []
+    for same, start, length in sorted(found):
+        if not covered[start:start + length].any():
+            covered[start:start + length] = True
+            out.append((start, length, -same))
+    return out
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns: id, text, hits (item, shift, words)."""
+    """Columns: id, text, hits (item, shifts, words)."""
     for b in slices(batches, 1):
         words, out = words_of(b.column(1), ALPHANUMERIC), []
         for i, hits in enumerate(b.column(2).to_pylist()):
             own = words.hash[words.first[i]:words.first[i + 1]].view(np.int64)
             for hit in hits:
-                item, shift = np.array(hit["words"], np.int64), hit["shift"]
-                lo, hi = max(0, -shift), min(len(item), len(own) - shift)
-                same = own[lo + shift:hi + shift] == item[lo:hi]
-                if found := passage(same, min(LEAST_WORDS, len(item))):
-                    start, end = found
-                    out.append((i, hit["item"], lo + shift + start, end - start, int(same[start:end].sum()), len(item)))
+                passages = best_passages(own, np.array(hit["words"], np.int64), hit["shifts"])
+                out += [(i, hit["item"], *found, len(hit["words"])) for found in passages]
         columns = list(zip(*out)) or [()] * 6
         yield pa.RecordBatch.from_arrays(
             [b.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], b.schema.field(2).type.value_type.field("item").type),
@@ -137,6 +152,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     of items so short that texts have them by chance.  Case and punctuation don't matter.
     A stretch has 13 words at least, or the whole item where that is shorter;
     exchanged words count as part of it, also near its ends, while four of five words agree.
+    Of overlapping stretches that a document shares with one item, the one with the most
+    agreeing words is returned, so texts of repeated words give no row for each way to lay them
+    over each other.
     Null and empty texts overlap with nothing, rows without an id are left out, and repeated
     items count once for each id.
     """
@@ -146,15 +164,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     seeded = stored(items.where("item is not null and text is not null").distinct()
                     .mapInArrow(_item_seeds, f"item {item_kind}, span int, seeds array<long>, words array<long>"))
     short = [r[0] for r in seeded.where(f"span < {len(MASKS[0])}").select("span").distinct().collect()]
-    seeds = seeded.select("item", "words", F.posexplode("seeds").alias("place", "seed"))
+    seeded = seeded.withColumn("version", F.xxhash64("words"))  # an item's id may stand beside several texts
+    # Of a seed that an item repeats, the first place is enough to lay the item over a text.
+    seeds = (seeded.select("item", "version", F.posexplode("seeds").alias("place", "seed"))
+             .groupBy("item", "version", "seed").agg(F.min("place").alias("place")))
     # 2^24 slots at most, whatever the size of the benchmark: a fuller bitmap only lets more seeds through to the join
     slots = seeds.select(F.shiftrightunsigned("seed", 64 - _FILTER_BITS).cast("int").alias("slot")).distinct()
     taken = np.zeros(1 << _FILTER_BITS, bool)
     taken[slots.toPandas()["slot"].to_numpy(np.int64)] = True
     found = (texts.mapInArrow(_document_seeds(np.packbits(taken), short), f"id {kind}, seed long, at long")
              .join(seeds, "seed")
-             .groupBy("id", "item", (F.col("at") - F.col("place")).alias("shift")).agg(F.first("words").alias("words"))
-             .groupBy("id").agg(F.collect_list(F.struct("item", "shift", "words")).alias("hits")))
+             .groupBy("id", "item", "version").agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts"))
+             .join(seeded.select("item", "version", "words").dropDuplicates(["item", "version"]), ["item", "version"])
+             .groupBy("id").agg(F.collect_list(F.struct("item", "shifts", "words")).alias("hits")))
     return (with_facts(texts, stored(found), "id").select("id", "text", "hits")
             .mapInArrow(_verified, f"id {kind}, item {item_kind}, first_word long, n_words long, n_same long, item_words long")
             .distinct().withColumn("evident", F.col("n_same") >= EVIDENT_WORDS).withColumnsRenamed({"id": id_col, "item": "item_id"}))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html import unescape
@@ -20,43 +21,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.llm.tables import first_by_hash
 from ladderlake.llm.words import FOLDED, slices, words_of
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 24
 TRAINING_PAGES, EPOCHS, BATCH = 600, 12, 24
+#: Pages whose words the training pages are made of, and the blocks that are labelled at once, filling included.
+WORD_PAGES, STEPS = 200, 32_768
 
+# A quote opens a value only behind an equals sign.  Nothing is tried in a second way, so a match takes one pass.
+_ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 # A self-closed svg has no content; on the other skipped elements, which are HTML's own, the slash means nothing.
+# A tag that the page's end cuts off is no text either.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    rf"<!--.*?(?:-->|$)|<svg\b{_ATTRIBUTES}(?<=/)>"
     r"|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
-_INLINE = frozenset("a abbr b bdi bdo br cite code data em font i img input kbd label mark q s samp small span strong "
-                    "sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr output "
+                    "q rb rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that a new one of the same kind ends.
 _SIBLINGS = frozenset("p li dt dd tr td th option".split())
 
 
 class Block(NamedTuple):
-    """path: tags, classes and ids around the text; linked: share of it inside links."""
+    """path: a bit for each hashed tag, class and id around the text; inner: the innermost one; linked: share inside links."""
 
     text: str
-    path: tuple[str, ...]
+    path: int
+    inner: str
     linked: float
 
 
+class _Open(NamedTuple):
+    """An open element: its names that no outer element has, and the path and innermost name of text inside."""
+
+    tag: str
+    new: list[str]
+    path: int
+    inner: str
+
+
+@lru_cache(maxsize=100_000)
+def _column(name: str) -> int:
+    return zlib.crc32(name.encode()) % PATH_SIZE
+
+
 def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, entities decoded and white space made single spaces."""
-    out, stack, text, at, links, linked = [], [], [], 0, 0, 0
+    """The text blocks of a page in order, entities decoded and white space made single spaces.
+
+    The time grows with the length of the page only, however deep its elements are nested.
+    """
+    out, text, at, links, linked = [], [], 0, 0, 0
+    stack, names, tags = [_Open("", [], 0, "")], set(), Counter()  # tags: how many of each are open
 
     def end() -> None:
         nonlocal linked
         joined = " ".join(unescape("".join(text)).split())
-        if joined and not any(name == "title" for name, _ in stack):
-            path = tuple(dict.fromkeys(x for name, own in stack for x in (name, *own)))
-            out.append(Block(joined, path, min(1.0, linked / len(joined))))
+        if joined and not tags["title"]:
+            out.append(Block(joined, stack[-1].path, stack[-1].inner, min(1.0, linked / len(joined))))
         text.clear()
         linked = 0
 
@@ -65,6 +90,12 @@ def blocks(html: str) -> list[Block]:
         text.append(piece)
         linked += len(piece) * (links > 0)
 
+    def close() -> str:
+        last = stack.pop()
+        names.difference_update(last.new)
+        tags[last.tag] -= 1
+        return last.tag
+
     for m in _TOKEN.finditer(html):
         add(html[at:m.start()])
         at, name = m.end(), (m[3] or "").lower()
@@ -78,30 +109,31 @@ def blocks(html: str) -> list[Block]:
         end()
         links = 0
         if m[2]:
-            open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if open_at is not None:
-                del stack[open_at:]
+            while tags[name] and close() != name:
+                pass
         elif name not in _VOID:
-            if name in _SIBLINGS and stack and stack[-1][0] == name:
-                stack.pop()
-            names = _PART.findall(" ".join(next(filter(None, x), "") for x in _NAMES.findall(m[4])).lower()) if m[4] else []
-            stack.append((name, ["." + x for x in names]))
+            if name in _SIBLINGS and stack[-1].tag == name:
+                close()
+            own = _PART.findall(" ".join(next(filter(None, x), "") for x in _NAMES.findall(m[4])).lower()) if m[4] else []
+            new = [x for x in dict.fromkeys([name, *("." + x for x in own)]) if x not in names]
+            names.update(new)
+            tags[name] += 1
+            path = stack[-1].path
+            for x in new:
+                path |= 1 << _column(x)
+            stack.append(_Open(name, new, path, new[-1] if new else stack[-1].inner))
     add(html[at:])
     end()
     return out
 
 
-@lru_cache(maxsize=100_000)
-def _column(name: str) -> int:
-    return zlib.crc32(name.encode()) % PATH_SIZE
-
-
 def features(page: list[Block]) -> np.ndarray:
     """A row for each block: hashed path, hashed words, and a few measures of its text."""
     out = np.zeros((len(page), PATH_SIZE + WORD_SIZE + 5), np.float32)
+    paths = np.frombuffer(b"".join(b.path.to_bytes(PATH_SIZE // 8, "little") for b in page), np.uint8)
+    out[:, :PATH_SIZE] = np.unpackbits(paths.reshape(len(page), -1), axis=1, bitorder="little")
     # the innermost element says most, so it counts apart, too
-    at = [(i, _column(x)) for i, b in enumerate(page) for x in (*b.path, "in " + "".join(b.path[-1:]))]
-    out[tuple(zip(*at))] = 1
+    out[np.arange(len(page)), [_column("in " + b.inner) for b in page]] = 1
     words = words_of(pa.array([b.text for b in page]), FOLDED)
     n = np.diff(words.first)
     place = words.rows() * WORD_SIZE + (words.hash % np.uint64(WORD_SIZE)).astype(np.int64)
@@ -155,8 +187,10 @@ class Labeller:
         """For each block of each page, the chance that it is part of the article."""
         out: list = [np.zeros(0, np.float32)] * len(pages)
         order = [i for i in np.argsort([len(p) for p in pages], kind="stable") if len(pages[i])]
-        for k in range(0, len(order), 256):
-            some = order[k:k + 256]
+        while order:
+            # as many pages as fit, the longest first: all are filled up to its length
+            some = order[-max(1, min(256, STEPS // len(pages[order[-1]]))):]
+            del order[-len(some):]
             x, mask = _padded([pages[i] for i in some])
             y = _sigmoid(self._both(x, mask) @ self.weights[4])[..., 0]
             for j, i in enumerate(some):
@@ -294,6 +328,12 @@ def _extracted(weights: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]]
     return run
 
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        found = {w for page in b.column(0).to_pylist() for x in blocks(page) for w in x.text.split()}
+        yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+
+
 def main_texts(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", vocabulary: list[str] | None = None) -> DataFrame:
     """The id and ``text`` of every page: its article's blocks in order, joined by empty lines.
 
@@ -302,7 +342,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
     """
     given = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
     if vocabulary is None:
-        some = given.where("html is not null").orderBy(F.xxhash64("id"), "id").limit(200).select("html").collect()
-        vocabulary = sorted({w for r in some for b in blocks(r[0]) for w in b.text.split()}) or ["word"]
+        some = first_by_hash(given.where("html is not null"), "id", WORD_PAGES)
+        vocabulary = sorted({r[0] for r in some.select("html").mapInArrow(_words, "word string").distinct().collect()}) or ["word"]
     kind = given.schema["id"].dataType.simpleString()
     return given.mapInArrow(_extracted(train(vocabulary).weights), f"id {kind}, text string").withColumnRenamed("id", id_col)

@@ -98,8 +98,10 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, flatten
     number of its documents to the power ``flatten``.  Within a source documents are ordered
     by a hash of their id.  Documents without a source are one source of their own, ''.
     Positions rise with slots; a source's last block may be short and leave positions free.
+    Columns ``slot`` and ``position`` that ``docs`` has already are replaced; repeated rows each get a place.
     """
-    kept = docs.columns
+    kept = [c for c in docs.columns if c.lower() not in ("slot", "position")]
+    docs = docs.select(kept)
     docs = (docs.withColumn("_source", F.coalesce(F.col(source_col).cast("string"), F.lit("")))
             .withColumn("_order", F.shiftrightunsigned(F.xxhash64(id_col), 1)))
     ranges = docs.select("_source", "_order").count() // ROWS_PER_RANGE + 1

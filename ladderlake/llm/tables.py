@@ -42,3 +42,14 @@ def beside(docs: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     rows, values = facts.agg(F.count("*"), F.coalesce(F.sum(length), F.lit(0))).first()
     small = rows <= MAX_BROADCAST_IDS and values <= 4 * MAX_BROADCAST_IDS
     return docs.join(F.broadcast(facts) if small else facts, key, "left")
+
+
+def first_by_hash(df: DataFrame, by: str, rows: int) -> DataFrame:
+    """The ``rows`` rows whose ``by`` has the smallest hashes: a bounded sample that doesn't depend on partitions.
+
+    A share of the hashes is cut off first, so that about twice as many rows are sorted, not so many from each partition.
+    """
+    share = 2 * rows / max(df.count(), 1)
+    if share < 1:
+        df = df.where(F.xxhash64(by) < int((share - 0.5) * (1 << 64)))
+    return df.orderBy(F.xxhash64(by), by).limit(rows)

@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.llm.tables import first_by_hash
+
 BLOCK, ALLOW = "block", "allow"
 #: Labelled URLs that the trees are fitted on, picked by a hash of the URL.
 TRAINING_ROWS = 20_000
@@ -85,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame, url_col
     allowed where there are no labels.  URLs without a host have no lexical evidence and are
     judged like the others, by their features of length 0.
     """
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS)
+    sample = first_by_hash(labelled.where("label is not null"), "url", TRAINING_ROWS)
     sample = _described(sample.select("url", "host", "path", "label")).coalesce(2).cache()
     suffixes = sample.groupBy("suffix").agg(F.avg("label").alias("suffix_rate"))  # bounded by the sample
     rows, mean = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
