@@ -33,9 +33,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has; documents with nothing else go."""
     kept = without_repeats(docs, window=50).where("n_removed > 0").select("doc_id", "kept_text")
     cut = stored(kept)
-    changed = having(docs, cut.select("doc_id"), "doc_id").join(cut, "doc_id").where(F.trim("kept_text") != "")
-    changed = changed.withColumn("text", F.col("kept_text")).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    changed = having(docs, cut.select("doc_id"), "doc_id").join(cut, "doc_id").where(F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = changed.withColumn("text", F.col("kept_text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return having(docs, cut.select("doc_id"), "doc_id", "left_anti").unionByName(changed.select(docs.columns))
 
 
