@@ -191,3 +191,29 @@ def merge_counts(merged: DataFrame) -> DataFrame:
     return both.groupBy("ticker", "side", "update_id").agg(
         F.sum("o").cast("bigint").alias("opened"), F.sum("c").cast("bigint").alias("closed")
     ).where((F.col("opened") + F.col("closed")) > 0)
+
+
+def backfill_history(history: DataFrame, updates: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK) -> DataFrame:
+    """Insert update rows into a stored history where their ids belong, late ones included.
+
+    A merge only goes on from the open version of a level, so an update with a lower id leaves
+    no trace.  Here stored versions and updates of a level are ordered together by id, and the history
+    rule runs over all of them: a late update splits the version in force at its id, and a version
+    that no longer changes the quantity disappears.  A stored version wins over an update of its id;
+    updates below a version that came from a snapshot (no event time) are part of it already.
+
+    Returns the history columns and ``source`` ('stored' or 'update').
+    """
+    rest = [c for c in HISTORY_COLUMNS if c not in (*LEVEL_KEY, "last_update_id", "recv_ts", "quantity", "scd_from_date")]
+    order = F.struct("_stored", "recv_ts", "quantity", "scd_from_date", *rest)
+    rows = history.select(*HISTORY_COLUMNS, F.lit(True).alias("_stored")).unionByName(
+        updates.select(*BOOK_COLUMNS, F.col("event_ts").alias("scd_from_date"),
+                       F.lit(None).cast("timestamp").alias("scd_to_date"), F.lit(False).alias("_stored")))
+    one = materialize(rows.groupBy(*LEVEL_KEY, "last_update_id").agg(F.max(order).alias("_r")).select(
+        *LEVEL_KEY, "last_update_id", "_r.*"))
+    snapshot = one.where("_stored and event_ts is null").groupBy(*LEVEL_KEY).agg(F.max("last_update_id").alias("_snapshot"))
+    known = one.join(snapshot, LEVEL_KEY, "left").where(
+        F.col("_stored") | F.col("_snapshot").isNull() | (F.col("last_update_id") > F.col("_snapshot"))).drop("_snapshot")
+    chain = version_chain(known.drop("scd_to_date").withColumn("from_ts", F.col("scd_from_date"))
+                          .withColumn("is_seed", F.lit(False)), target_rows)
+    return chain.select(*HISTORY_COLUMNS, F.when(F.col("_stored"), "stored").otherwise("update").alias("source"))

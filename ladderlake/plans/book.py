@@ -260,6 +260,12 @@ def book_depth_by_minute(spark: SparkSession, root: str, n: int = 20) -> DataFra
     """Summed quantity of the ``n`` best levels per side, ticker and minute, from the stored history."""
     return minutes.book_depth_by_minute(_read(spark, root, "level_history"), n)
 
+
+def market_order_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What an order of the ticker's large-trade size would have paid or got at every minute of the stored history."""
+    return minutes.market_order_cost(_read(spark, root, "level_history"), _read(spark, root, "ticker_thresholds"))
+
+
 LOCAL_EVENT_TIMES_SQL = """
 SELECT event_ms, make_timestamp(event_ms * 1000) AS event_ts,
        strftime(timezone('America/New_York', CAST(make_timestamp(event_ms * 1000) AS TIMESTAMPTZ)),

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 import ladderlake
 from ladderlake.functions.times import floor_time, hour_start
-from ladderlake.operators import feeds, messages, snapshots, updates
+from ladderlake.operators import feeds, history, messages, snapshots, updates
 from ladderlake.plans import loads
-from ladderlake.plans.book import _read, merge_level_history
+from ladderlake.plans.book import _TYPED_UPDATES, _read, merge_level_history, update_rows
 from ladderlake.plans.feeds import classified_messages
 from ladderlake.schemas import BOOK_COLUMNS, LEVEL_KEY
 from ladderlake.settings import run_dir, use_utc
@@ -254,3 +254,42 @@ def incremental_vs_batch_history_diff(spark: SparkSession, root: str) -> DataFra
     return inc.exceptAll(batch).withColumn("origin", F.lit("incremental_only")).unionByName(
         batch.exceptAll(inc).withColumn("origin", F.lit("batch_only"))
     )
+
+
+def backfill_late_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the stored history with all update files inserted where they belong, late ones included.
+
+    The incremental load leaves out updates that arrive after later ones; this job corrects the history from time to time.
+    """
+    out = out or run_dir(use_utc(spark), "backfill")
+    corrected = history.backfill_history(_read(spark, root, "level_history"), update_rows(spark, root))
+    sinks.write_history(corrected, out, "overwrite", notes=("source",))
+    return sinks.read_history(spark, out, notes=("source",)).select(
+        *LEVEL_KEY, "quantity", "last_update_id", "source", "scd_from_date", "scd_to_date")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); tests compare the job above with it.
+BACKFILL_LATE_UPDATES_SQL = _TYPED_UPDATES + """
+, upd AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, side, price, last_update_id
+                                 ORDER BY file_name, recv_ts, quantity, price_text, quantity_text) AS k
+    FROM typed WHERE starts_with(file_name, 'l2_' || ticker || '_') AND ends_with(file_name, '.feather'))
+  WHERE k = 1),
+stored AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, side, price, last_update_id
+                                 ORDER BY recv_ts DESC, quantity DESC, scd_from_date DESC) AS k
+    FROM level_history) WHERE k = 1),
+chain AS (
+  SELECT ticker, side, price, quantity, last_update_id, 'stored' AS source, scd_from_date FROM stored
+  UNION ALL
+  SELECT ticker, side, price, quantity, last_update_id, 'update', event_ts FROM upd u
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.ticker = u.ticker AND s.side = u.side AND s.price = u.price
+                    AND (s.last_update_id = u.last_update_id OR (s.event_ts IS NULL AND s.last_update_id > u.last_update_id)))),
+marked AS (SELECT *, lag(quantity) OVER (PARTITION BY ticker, side, price ORDER BY last_update_id) AS before FROM chain)
+SELECT ticker, side, price, quantity, last_update_id, source, scd_from_date,
+       coalesce(lead(scd_from_date) OVER (PARTITION BY ticker, side, price ORDER BY last_update_id),
+                CAST(make_timestamp(253402300799999999) AS TIMESTAMPTZ)) AS scd_to_date
+FROM marked WHERE before IS NULL OR quantity <> before
+"""

@@ -22,6 +22,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def epochs(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the folders ``epoch=<number>`` under ``path``, of which each micro-batch of a stream has one."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    return [int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch=")]
+
+
 def write_plain(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
@@ -60,17 +70,17 @@ def read_written(spark: SparkSession, path: str, like: DataFrame | None = None)
         return nothing
 
 
-def write_history(history: DataFrame, path: str, mode: str) -> None:
-    """Write a level history partitioned by the UTC date its versions start."""
-    h = history.select(*HISTORY_COLUMNS).withColumn("from_date", F.date_format("scd_from_date", "yyyy-MM-dd"))
+def write_history(history: DataFrame, path: str, mode: str, notes: tuple[str, ...] = ()) -> None:
+    """Write a level history, with further text columns ``notes``, partitioned by the UTC date its versions start."""
+    h = history.select(*HISTORY_COLUMNS, *notes).withColumn("from_date", F.date_format("scd_from_date", "yyyy-MM-dd"))
     h.hint("rebalance", "from_date").sortWithinPartitions("ticker", "side", "price", "last_update_id").write.mode(
         mode).partitionBy("from_date").parquet(path)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(spark: SparkSession, path: str, notes: tuple[str, ...] = ()) -> DataFrame:
     """Read a written level history with its declared schema (partition column dropped)."""
-    schema = T.StructType(LEVEL_HISTORY.fields + [T.StructField("from_date", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
+    schema = T.StructType(LEVEL_HISTORY.fields + [T.StructField(c, T.StringType()) for c in (*notes, "from_date")])
+    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS, *notes)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str]) -> None:
