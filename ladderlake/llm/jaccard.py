@@ -97,10 +97,10 @@ def sketch(grams: np.ndarray) -> bytes:
     return (mixed(least) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def _alike(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Columns: part, id, sketch, sorted by part.  Join the sets of each part whose sketches allow a link."""
+def _alike(percent: int, exact: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Columns: part, id, sketch, sorted by part.  Join the sets of each part whose sketches allow a link; all if ``exact``."""
     share = percent / 100
-    bar = max(0, int(SKETCH * share - 7 * math.sqrt(SKETCH * share * (1 - share))))
+    bar = 0 if exact else max(0, int(SKETCH * share - 7 * math.sqrt(SKETCH * share * (1 - share))))
 
     def group(ids: np.ndarray, maps: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         if len(ids) > COMPARED:
@@ -281,7 +281,7 @@ def _tasks(clusters: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
-                    percent: int = 80) -> DataFrame:
+                    percent: int = 80, exact: bool = False) -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per document: the id, ``n_shingles`` (size of its set) and
@@ -289,6 +289,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     white space, A-Z as a-z.  A text of fewer than n words has one n-gram, its words;
     documents without words, or with a null text, are linked with nothing.  Ids are whole
     numbers; documents without an id are never partners and have no ``component_id``.
+
+    Minimum hashes first thin out the sets that share a part, and lose a link about once in 10^9.  With
+    ``exact`` all of them go on to the signature trees: no link is lost, and common parts cost more.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = stored(texts.mapInArrow(_described(n, percent), "id long, size long, one long, two long, parts array<long>, sketch binary"))
@@ -300,7 +303,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .withColumn("low", F.min("id").over(by_part)).withColumn("high", F.max("id").over(by_part))
                     .where("low < high").select("part", "id"))
     alike = (shared.join(single.select("id", "sketch"), "id").select("part", "id", "sketch")
-             .repartition("part").sortWithinPartitions("part").mapInArrow(_alike(percent), "id long, low long"))
+             .repartition("part").sortWithinPartitions("part").mapInArrow(_alike(percent, exact), "id long, low long"))
     near = components(alike)
     members = near.unionByName(near.select(F.col("low").alias("id"), "low").distinct())
     sized = members.join(firsts.select(F.col("first").alias("id"), "size"), "id")

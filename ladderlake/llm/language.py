@@ -24,6 +24,7 @@ PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 2_000
 
 _SLICE_BYTES = 1 << 19
+_PIECE_CHARS = 1 << 19
 _SLICE_ROWS = 500  # each needs a count for every n-gram of the profiles
 
 
@@ -46,6 +47,24 @@ def _letters() -> np.ndarray:
     return out
 
 
+def _in_pieces(texts: list[str], size: int = _PIECE_CHARS) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The texts, long ones cut between words (their n-grams stay the same), and the text that each piece belongs to.
+
+    A run of letters without a break is never cut.
+    """
+    short = [i for i, t in enumerate(texts) if len(t) <= size]
+    if short:
+        yield [texts[i] for i in short], np.array(short)
+    for i in sorted(set(range(len(texts))).difference(short)):
+        text, at = texts[i], 0
+        while at < len(text):
+            to = min(at + size, len(text))
+            while to < len(text) and text[to].isalpha():
+                to += 1
+            yield [text[at:to]], np.array([i])
+            at = to
+
+
 def _grams(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """N-grams by length, the text of each, and whether a text has a letter; between words stands one mark."""
     sizes = np.array([len(t) + 2 for t in texts])
@@ -69,9 +88,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array(b.column(0).to_pylist(), object)
         for language in set(languages):
             texts = [t for t, own in zip(b.column(1).to_pylist(), languages == language) if own]
-            gram, n = np.unique(np.concatenate(_grams(texts)[0]), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(gram), pa.string()), pa.array(gram), pa.array(n)], ["lang", "gram", "n"])
+            for some, _ in _in_pieces(texts):
+                gram, n = np.unique(np.concatenate(_grams(some)[0]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * len(gram), pa.string()), pa.array(gram), pa.array(n)], ["lang", "gram", "n"])
 
 
 def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -107,23 +127,25 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 def nearest(texts: list[str], profiles: Profiles) -> tuple[list[str], np.ndarray]:
     """Each text's language and how far from fully out of place its n-grams are, 0 to 1."""
-    grams, rows, has_letter = _grams(texts)
     known = len(profiles.grams)
     order = np.argsort(_slot(profiles.grams), kind="stable")
     slots = _slot(profiles.grams)[order]
     first = np.searchsorted(slots, np.arange(1 << 16)).clip(max=known - 1)
     deepest = int(np.bincount(slots).max())
-    counts = np.zeros(len(texts) * known, np.int64)
-    for gram, row in zip(grams, rows):
-        at = first[_slot(gram)]
-        for _ in range(deepest):
-            found = order[at]
-            hit = profiles.grams[found] == gram
-            counts += np.bincount(row[hit] * known + found[hit], minlength=len(counts))
-            gram, row, at = gram[~hit], row[~hit], (at[~hit] + 1).clip(max=known - 1)
-            if deepest > 1:
-                more = slots[at] == _slot(gram)
-                gram, row, at = gram[more], row[more], at[more]
+    counts, has_letter = np.zeros(len(texts) * known, np.int64), np.zeros(len(texts), bool)
+    for some, owner in _in_pieces(texts):
+        grams, rows, letters = _grams(some)
+        has_letter[owner] |= letters
+        for gram, row in zip(grams, rows):
+            row, at = owner[row], first[_slot(gram)]
+            for _ in range(deepest):
+                found = order[at]
+                hit = profiles.grams[found] == gram
+                counts += np.bincount(row[hit] * known + found[hit], minlength=len(counts))
+                gram, row, at = gram[~hit], row[~hit], (at[~hit] + 1).clip(max=known - 1)
+                if deepest > 1:
+                    more = slots[at] == _slot(gram)
+                    gram, row, at = gram[more], row[more], at[more]
     counts = counts.reshape(len(texts), known)
     size = int(profiles.ranks.max())
     ranked = np.argsort(-counts, axis=1, kind="stable")[:, :size]

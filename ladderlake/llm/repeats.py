@@ -12,8 +12,8 @@ document, but for its outermost words.
 1. Every window of ``window`` words picks the symbol with the smallest name among those
    whose cut it determines itself.  Equal windows pick the same symbol.
 2. Spark groups the picked symbols; those in one document only are dropped.
-3. Windows around shared symbols are compared word for word by their own names, again
-   grouped by Spark, and give way to the document with the smallest id.
+3. Windows around shared symbols are compared by two independent names of all their words, 128 bits
+   together, again grouped by Spark, and give way to the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlake.llm.tables import beside, having, stored, with_facts
-from ladderlake.llm.words import STEP, Words, buffers, lists, mixed, runs_of, slices, whole, words_of
+from ladderlake.llm.words import PLAIN_AGAIN, STEP, Words, buffers, lists, mixed, runs_of, slices, whole, words_of
 
 _NONE = np.uint64((1 << 64) - 1)
 
@@ -106,12 +106,13 @@ def _windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 at = slice(words.first[i], min(words.first[i + 1], len(ok)))
                 shared[at] = np.isin(picked[at], names.values.to_numpy())
             at, passage = np.flatnonzero(shared & ok), runs_of(words.hash, window)
-            at = at[np.lexsort((passage[at], row[at]))]  # one line for a passage that a document repeats
-            new = np.flatnonzero(np.append(True, (np.diff(passage[at]) != 0) | (np.diff(row[at]) != 0))[:len(at)])
+            again = runs_of(words_of(b.column(1), PLAIN_AGAIN).hash, window)
+            at = at[np.lexsort((again[at], passage[at], row[at]))]  # one line for a passage that a document repeats
+            new = np.flatnonzero(np.append(True, (np.diff(passage[at]) != 0) | (np.diff(again[at]) != 0) | (np.diff(row[at]) != 0))[:len(at)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(passage[at[new]].view(np.int64)), b.column(0).take(pa.array(row[at[new]])),
+                [pa.array(passage[at[new]].view(np.int64)), pa.array(again[at[new]].view(np.int64)), b.column(0).take(pa.array(row[at[new]])),
                  lists((at - words.first[row[at]]).astype(np.int32), np.diff(np.append(new, len(at))))],
-                ["passage", "id", "at"])
+                ["passage", "again", "id", "at"])
     return run
 
 
@@ -179,8 +180,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("low < high").groupBy("id").agg(F.collect_list("name").alias("names")))
     repeated = (
         with_facts(originals, shared, "id").select("id", "text", "names")
-        .mapInArrow(_windows(window), f"passage long, id {kind}, at array<int>")
-        .withColumn("low", F.min("id").over(Window.partitionBy("passage"))).where("low < id")
+        .mapInArrow(_windows(window), f"passage long, again long, id {kind}, at array<int>")
+        .withColumn("low", F.min("id").over(Window.partitionBy("passage", "again"))).where("low < id")
         .groupBy("id").agg(F.flatten(F.collect_list("at")).alias("starts"))
         .mapInArrow(_ranges(window), f"id {kind}, removed array<int>"))
     whole_text = copies.select("id", F.array(F.lit(0), F.lit(2**31 - 1)).alias("removed"))

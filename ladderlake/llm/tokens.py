@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from ladderlake.llm.words import buffers, slices
 
-# Pieces whose lengths a worker remembers; about 60 MB.
+# Pieces whose lengths a worker remembers, and the longest of them; about 60 MB.
 REMEMBERED = 500_000
+LONGEST_REMEMBERED = 64
+# Characters of a text that are cut into pieces at once.
+STRETCH = 1 << 20
 
 _IRREGULAR = re.compile(r"^ | $|  ")
+_WORD_END = re.compile(r"[^ ▁][ ▁]")
 _PIECE = re.compile(r" *[^ ]+(?: +$)?| +$")
 
 
@@ -31,6 +35,18 @@ def pieces(text: str) -> list[str]:
     return cut[:1] + [p[1:] for p in cut[1:]]
 
 
+def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
+    """Cut a long text where ``pieces`` would cut it, too, at the first such place after each ``size`` characters."""
+    at, end = 0, len(text.rstrip(" ▁"))
+    while len(text) - at > size:
+        place = _WORD_END.search(text, at + size)
+        if not place or place.end() > end:
+            break
+        yield text[at:place.end() - 1]
+        at = place.end()
+    yield text[at:]
+
+
 def _sentencepiece(path: str) -> Callable[[list[str]], list[int]]:
     """Count by pieces where no token goes on past a word into a space, which makes these cuts safe; else by whole texts."""
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -50,13 +66,19 @@ def _sentencepiece(path: str) -> Callable[[list[str]], list[int]]:
     def count(texts: list[str]) -> list[int]:
         out = []
         for text in texts:
-            cut = pieces(text)
-            new = [p for p in set(cut) if p not in known]
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(cut))
-            known.update(zip(new, lengths(new)))
-            out.append(sum(map(known.__getitem__, cut)))
+            total = 0
+            for stretch in stretches(text):
+                cut = pieces(stretch)
+                if max(map(len, cut), default=0) > LONGEST_REMEMBERED:
+                    total += sum(lengths([p for p in cut if len(p) > LONGEST_REMEMBERED]))
+                    cut = [p for p in cut if len(p) <= LONGEST_REMEMBERED]
+                new = [p for p in set(cut) if p not in known]
+                if len(known) + len(new) > REMEMBERED:
+                    known.clear()
+                    new = list(set(cut))
+                known.update(zip(new, lengths(new)))
+                total += sum(map(known.__getitem__, cut))
+            out.append(total)
         return out
     return count
 

@@ -34,9 +34,12 @@ class Alphabet(NamedTuple):
     value: np.ndarray
 
 
-def alphabet(separators: bytes, fold_case: bool) -> Alphabet:
-    """Every byte outside ``separators`` belongs to words; ``fold_case`` makes A-Z equal a-z."""
-    value = np.random.default_rng(20260301).integers(1, _MASK, 256, dtype=np.uint64)
+def alphabet(separators: bytes, fold_case: bool, seed: int = 20260301) -> Alphabet:
+    """Every byte outside ``separators`` belongs to words; ``fold_case`` makes A-Z equal a-z.
+
+    Names by alphabets of different seeds have nothing to do with each other.
+    """
+    value = np.random.default_rng(seed).integers(1, _MASK, 256, dtype=np.uint64)
     if fold_case:
         value[ord("A"):ord("Z") + 1] = value[ord("a"):ord("z") + 1]
     inside = np.ones(256, bool)
@@ -47,6 +50,7 @@ def alphabet(separators: bytes, fold_case: bool) -> Alphabet:
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 PLAIN = alphabet(WHITE_SPACE, fold_case=False)
+PLAIN_AGAIN = alphabet(WHITE_SPACE, fold_case=False, seed=20260302)
 FOLDED = alphabet(WHITE_SPACE, fold_case=True)
 #: Letters and digits only; everything outside ASCII counts as a letter.
 ALPHANUMERIC = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)

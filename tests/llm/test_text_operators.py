@@ -59,8 +59,8 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80), (1, 50)])
-def test_near_duplicates_equal_all_pairs(docs, texts, n, percent):
+@pytest.mark.parametrize("n, percent, exact", [(3, 90, False), (5, 80, False), (5, 80, True), (1, 50, True)])
+def test_near_duplicates_equal_all_pairs(docs, texts, n, percent, exact):
     sets = {}
     for i, t in texts.items():
         w = WORD.findall((t or "").translate(LOWER))
@@ -70,7 +70,7 @@ def test_near_duplicates_equal_all_pairs(docs, texts, n, percent):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             old, new = sorted((group[a], group[b]), reverse=True)
             group = {k: new if g == old else g for k, g in group.items()}
-    got = {r[0]: tuple(r)[1:] for r in near_duplicates(docs, n=n, percent=percent).collect()}
+    got = {r[0]: tuple(r)[1:] for r in near_duplicates(docs, n=n, percent=percent, exact=exact).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import new_passages
+from ladderlake.llm import language, tokens
 from ladderlake.llm.decontaminate import benchmark_overlaps
 from ladderlake.llm.html import PATH_SIZE, WORD_SIZE, Labeller, blocks
 from ladderlake.llm.mixing import interleave
@@ -69,3 +71,31 @@ def test_a_sample_does_not_depend_on_partitions(spark):
     samples = [{r.id for r in first_by_hash(rows.repartition(n), "id", 50).collect()} for n in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 50
     assert first_by_hash(rows.limit(0), "id", 5).count() == 0 and first_by_hash(rows.limit(3), "id", 5).count() == 3
+
+
+def odd_text(rng, n):
+    """Words, long runs of letters, runs of spaces, marks of sentencepiece and characters beyond 16 bits."""
+    return "".join(rng.choice(["a ", "the ", " ", "  ", "b" * 90, "\u2581", "12,", "\n", "É", "漢字", "😀 "]) for _ in range(n))
+
+
+def test_long_texts_are_counted_in_stretches(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coder, count, rng = SentencePieceProcessor(model_file=path), tokens._sentencepiece(path), random.Random(3)
+    monkeypatch.setattr(tokens.stretches, "__defaults__", (40,))
+    texts = [odd_text(rng, n) for n in (0, 1, 5, 50, 200, 400)] + [" " * 200, "a" * 200 + " " * 200, " " * 90 + "a b" * 50]
+    assert len(list(tokens.stretches(texts[5]))) > 5
+    assert count(texts) == [len(coder.encode(t)) for t in texts]
+
+
+def test_long_texts_have_the_same_letters_in_pieces(monkeypatch):
+    rng = random.Random(4)
+    texts = [odd_text(rng, n) for n in (300, 3, 0, 500)]
+    whole = [np.sort(np.concatenate(language._grams([t])[0])) for t in texts]
+    pieces = [[] for _ in texts]
+    for some, owner in language._in_pieces(texts, 50):
+        grams, rows, _ = language._grams(some)
+        for gram, row in zip(grams, rows):
+            for i in range(len(texts)):
+                pieces[i].append(gram[owner[row] == i])
+    assert all(np.array_equal(w, np.sort(np.concatenate(p))) for w, p in zip(whole, pieces))
