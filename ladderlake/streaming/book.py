@@ -5,6 +5,7 @@ State lives in a folder with one sub-folder per committed micro-batch:
 ``book/epoch=N``    the full current book after batch N
 ``open/epoch=N``    one open version per level after batch N
 ``closed/epoch=N``  versions that batch N closed (append-only history)
+``_staged/epoch=N`` the update rows that batch N applied; later batches skip them when they are sent again
 ``log/epoch=N``     versions opened and closed per file of batch N
 ``_commits/epoch=N`` written last: batch N is published
 
@@ -61,7 +62,7 @@ def merge_into_state(spark: SparkSession, state: str, files: DataFrame, epoch: i
     prev = before[-1]
     book = spark.read.parquet(f"{state}/book/epoch={prev}")
     current = spark.read.parquet(f"{state}/open/epoch={prev}")
-    rows = updates.update_rows(files)
+    rows = _not_applied(spark, state, before, files, updates.update_rows(files))
     sinks.write_plain(rows, f"{state}/_staged/epoch={epoch}")
     rows = spark.read.parquet(f"{state}/_staged/epoch={epoch}")
     touched = rows.select(*LEVEL_KEY).distinct()
@@ -82,6 +83,20 @@ def merge_into_state(spark: SparkSession, state: str, files: DataFrame, epoch: i
     _commit(spark, state, epoch)
 
 
+def _not_applied(spark: SparkSession, state: str, before: list[int], files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows whose level and update id came in no earlier micro-batch: a re-sent one changes nothing.
+
+    Of the earlier rows only those within the batch's range of ids are read.
+    """
+    staged = [path for e in before if sinks.path_exists(spark, path := f"{state}/_staged/epoch={e}")]
+    if not staged:
+        return rows
+    low, high = files.agg(F.min("last_update_id"), F.max("last_update_id")).first()
+    seen = spark.read.parquet(*staged).where(F.col("last_update_id").between(F.lit(low), F.lit(high)))
+    key = [*LEVEL_KEY, "last_update_id"]
+    return rows.join(seen.select(*key), key, "left_anti")
+
+
 def read_state_history(spark: SparkSession, state: str) -> DataFrame:
     """The published history: closed versions of every published epoch plus the latest open set."""
     epochs = _epochs(spark, state)
