@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.operators import updates
 from ladderlake.plans import loads
+from ladderlake.plans.jobs import bag_difference
 from ladderlake.sources.tables import read_table
 
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
@@ -87,3 +88,11 @@ def test_loads_in_instalments_match_file_by_file(spark, odd, tmp_path):
     errors = [r for log in logs for r in log.where("level = 'ERROR'").collect()]
     assert len(errors) == sum(r.status == "failed" for r in ledger.values()) and any(broken in r.message for r in errors)
     assert [logs[3].count(), *(spark.read.schema(stored.schema).parquet(f"{last}/{part}").count() for part in ("open", "closed"))] == [0, 0, 0]
+
+
+def test_bag_difference_counts_copies_and_nulls_in_one_pass(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "c")], "n int, t string")
+    right = spark.createDataFrame([(1, "a"), (2, None), (4, None), (4, None)], "n int, t string")
+    got = bag_difference(left, right, "left", "right")
+    assert Counter(tuple(r) for r in got.collect()) == {(1, "a", "left"): 2, (3, "c", "left"): 1, (4, None, "right"): 2}
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Scan") == 2
