@@ -29,7 +29,8 @@ def first_landings(batch: DataFrame, log: str, batch_id: int) -> DataFrame:
     earlier = [p for h in hours if sinks.path_exists(spark, p := f"{log}/hour={h}")]
     if earlier:
         seen = spark.read.schema(SEEN).option("basePath", log).parquet(*earlier).where(F.col("epoch") < batch_id)
-        rows = rows.join(seen.select("recv_seq"), "recv_seq", "left_anti")
+        # sequence numbers take little room in files but much in memory, so Spark must not broadcast them for their size there
+        rows = rows.join(seen.select("recv_seq").hint("merge"), "recv_seq", "left_anti")
     notes = rows.select("recv_seq", "hour", F.lit(batch_id).cast("long").alias("epoch"))
     (notes.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour", "epoch").parquet(log))

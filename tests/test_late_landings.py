@@ -11,6 +11,7 @@ import pytest
 from ladderlake.operators import messages, sampling
 from ladderlake.plans.jobs import large_events
 from ladderlake.streaming import feeds as feed_stream
+from ladderlake.streaming.landed import first_landings
 from ladderlake.streaming.sampling import run_count_batches_stream
 
 SCHEMA = "value string, recv_ts timestamp, recv_seq long, conn_id long"
@@ -56,3 +57,13 @@ def test_count_batches_equal_the_batch_form(spark, landed):
     want = sampling.count_batches(messages.routed(messages.classify_messages(table, thresholds)), 3)
     got = spark.read.parquet(f"{folder}/batches").select(want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and want.count() == 2
+
+
+def test_taken_sequence_numbers_are_not_broadcast(spark, tmp_path):
+    def batch(*seqs):
+        return spark.createDataFrame([(s, datetime(2026, 3, 1, 5)) for s in seqs], "recv_seq long, recv_ts timestamp")
+
+    first_landings(batch(1, 2), f"{tmp_path}/log", 0)
+    new = first_landings(batch(2, 3), f"{tmp_path}/log", 1)
+    assert "BroadcastHashJoin" not in new._jdf.queryExecution().sparkPlan().toString()
+    assert [r.recv_seq for r in new.collect()] == [3]
