@@ -66,24 +66,20 @@ def version_chain(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK, sto
     span = (F.col("_max_id") - F.col("_min_id") + F.lit(1)).cast("double")
     offset = (F.col("last_update_id") - F.col("_min_id")).cast("double")
     chunk = F.when(n_chunks <= 1, F.lit(0)).otherwise(F.floor(offset * n_chunks / span)).cast("bigint")
-    r = r.withColumn("_chunk", chunk).drop("_n", "_min_id", "_max_id", "_seed_id")
+    r = r.withColumn("_chunk", chunk).withColumn("_split", n_chunks > 1).drop("_n", "_min_id", "_max_id", "_seed_id")
 
     part = key + ["_chunk"]
     w = Window.partitionBy(*part).orderBy("last_update_id")
-    # Walked from the highest id down: a frame that only grows costs one step a row.
-    after = Window.partitionBy(*part).orderBy(F.desc("last_update_id")).rowsBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("_rn", F.row_number().over(w))
-    r = r.withColumn("_local_kept", (F.col("_rn") > 1) & (F.col("quantity") != F.lag("quantity").over(w)))
-    next_local = F.last(
-        F.when(F.col("_local_kept"), F.struct(F.col("last_update_id").alias("id"), F.col("from_ts").alias("ts"))),
-        ignorenulls=True,
-    ).over(after)
-    r = r.withColumn("_next_local", next_local)
-
-    summary = r.groupBy(*part).agg(
+    r = r.withColumn("_rn", F.row_number().over(w)).withColumn("_before", F.lag("quantity").over(w))
+    # Rows that repeat the quantity before them go at once: the next row in the same order is then the next kept one.
+    r = r.where((F.col("_rn") == 1) | (F.col("quantity") != F.col("_before"))).drop("_before")
+    r = r.withColumn("_next_local", F.lead(F.struct(F.col("last_update_id").alias("id"), F.col("from_ts").alias("ts"))).over(w))
+
+    # Only levels of several chunks have borders to stitch.
+    summary = r.where("_split").groupBy(*part).agg(
         F.min(F.struct("last_update_id", "quantity", "from_ts")).alias("_first"),
         F.max(F.struct("last_update_id", "quantity")).alias("_last"),
-        _min_struct_where(F.col("_local_kept"), F.col("last_update_id").alias("id"), F.col("from_ts").alias("ts"))
+        _min_struct_where(F.col("_rn") > 1, F.col("last_update_id").alias("id"), F.col("from_ts").alias("ts"))
         .alias("_first_inner"),
     )
     sw = Window.partitionBy(*key).orderBy("_chunk")
@@ -100,12 +96,11 @@ def version_chain(rows: DataFrame, target_rows: int = TARGET_ROWS_PER_CHUNK, sto
         *part, "_first_kept",
         F.last("_chunk_next", ignorenulls=True).over(later).alias("_next_chunk"),
     )
-    j = r.join(summary, part, "inner")
-    kept = F.when(F.col("_rn") == 1, F.col("_first_kept")).otherwise(F.col("_local_kept"))
+    j = r.join(summary, part, "left")
     nxt = F.coalesce(F.col("_next_local"), F.col("_next_chunk"))
-    out = j.where(kept).withColumn("scd_to_date", F.coalesce(nxt["ts"], open_end()))
-    out = out.withColumn("next_update_id", nxt["id"])
-    return out.drop("_chunk", "_rn", "_local_kept", "_next_local", "_first_kept", "_next_chunk")
+    out = j.where((F.col("_rn") > 1) | ~F.col("_split") | F.col("_first_kept"))
+    out = out.withColumn("scd_to_date", F.coalesce(nxt["ts"], open_end())).withColumn("next_update_id", nxt["id"])
+    return out.drop("_chunk", "_split", "_rn", "_next_local", "_first_kept", "_next_chunk")
 
 
 def choose_open_seeds(history: DataFrame) -> tuple[DataFrame, DataFrame]:

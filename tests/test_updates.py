@@ -65,3 +65,13 @@ def test_level_update_counts_add_up(spark, odd):
     assert counts.agg(F.sum("updates")).first()[0] == rows.count()
     for r in counts.groupBy("ticker").agg(F.sum("share").alias("s")).collect():
         assert abs(r.s - 1.0) < 1e-9
+
+
+def below_last_shuffle(df) -> str:
+    """What happens to the rows between the scan and the first shuffle."""
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_update_rows_are_not_sorted_before_they_are_dealt_out(spark):
+    rows = updates.update_rows(files(spark, [row(price="1.5", qty=str(n), uid=n % 7, name=f"l2_TSTUSDT_20260305_{n:04d}_c00.feather") for n in range(20)]))
+    assert "Sort" not in below_last_shuffle(rows) and rows.count() == 7
