@@ -210,5 +210,5 @@ def backfill_history(history: DataFrame, updates: DataFrame, target_rows: int =
     known = one.join(snapshot, LEVEL_KEY, "left").where(
         F.col("_stored") | F.col("_snapshot").isNull() | (F.col("last_update_id") > F.col("_snapshot"))).drop("_snapshot")
     chain = version_chain(known.drop("scd_to_date").withColumn("from_ts", F.col("scd_from_date"))
-                          .withColumn("is_seed", F.lit(False)), target_rows)
+                          .withColumn("is_seed", F.lit(False)), target_rows, stored_input=True)
     return chain.select(*HISTORY_COLUMNS, F.when(F.col("_stored"), "stored").otherwise("update").alias("source"))

@@ -138,3 +138,16 @@ def test_merge_counts_and_closed_and_new_versions(spark):
     assert opened == [(10.0, 102), (10.0, 103), (12.0, 90)]
     counts = sorted(tuple(r) for r in history.merge_counts(merged).collect())
     assert counts == [("TSTUSDT", "ASK", 90, 1, 0), ("TSTUSDT", "ASK", 102, 1, 1), ("TSTUSDT", "ASK", 103, 1, 0)]
+
+
+def test_backfill_stores_its_rows_once(spark, monkeypatch):
+    stored = []
+    rows = spark.createDataFrame([update_row(10, n, n, t(n)) for n in range(1, 4)], BOOK_LEVELS)
+
+    def materialize(df):
+        stored.append(df)
+        return df
+
+    monkeypatch.setattr(history, "materialize", materialize)
+    corrected = history.backfill_history(spark.createDataFrame([], LEVEL_HISTORY), rows)
+    assert len(stored) == 1 and corrected.count() == 3
