@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from ladderlake.operators import updates
 from ladderlake.schemas import DEPTH_FILES
@@ -75,3 +76,10 @@ def below_last_shuffle(df) -> str:
 def test_update_rows_are_not_sorted_before_they_are_dealt_out(spark):
     rows = updates.update_rows(files(spark, [row(price="1.5", qty=str(n), uid=n % 7, name=f"l2_TSTUSDT_20260305_{n:04d}_c00.feather") for n in range(20)]))
     assert "Sort" not in below_last_shuffle(rows) and rows.count() == 7
+
+
+def test_copies_of_landed_rows_are_counted_after_one_shuffle(spark):
+    landed = files(spark, [row(price="1.5", qty=str(n), uid=n % 7, name=f"l2_TSTUSDT_20260305_{n:04d}_c00.feather") for n in range(20)])
+    rows = updates.dedupe_update_rows(landed.unionByName(landed.where("quantity < 3")))
+    assert "HashAggregate" not in below_last_shuffle(rows)
+    assert Counter((r.copies, r.resent) for r in rows.collect()) == {(2, True): 3, (1, True): 17}
