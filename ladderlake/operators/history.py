@@ -19,7 +19,7 @@ price change most).  The ordered window is therefore taken per (level, chunk),
 where a hot level is cut into contiguous id ranges of about ``target_rows``
 rows each; a small per-chunk summary, ordered by chunk, carries the previous
 quantity and the next kept row across chunk borders.  Cold levels are one chunk,
-so the summary adds one row per level.
+which has no borders and needs no summary.
 """
 
 from __future__ import annotations
