@@ -78,6 +78,21 @@ def test_only_whole_messages_with_the_right_types_are_good(spark):
     assert len(got) == len(want)
 
 
+def test_a_filter_on_the_feed_parses_no_message_again(spark, tmp_path):
+    columns = "value string, recv_ts timestamp, recv_seq long, conn_id string"
+    landed = str(tmp_path / "landed")
+    spark.createDataFrame([(message("trade", GOOD["trade"]), datetime(2024, 1, 1), 1, "c")], columns).write.parquet(landed)
+    thresholds = spark.createDataFrame([("AB", 1.0)], "ticker string, min_val_usd double")
+    classified = classify_messages(spark.read.schema(columns).parquet(landed), thresholds, ["trade"], distinct=False)
+
+    def parses(df) -> int:
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    trades = classified.where("reason is null and feed = 'trade' and ticker is not null")
+    assert trades.count() == 1
+    assert parses(trades) == parses(classified) > 0
+
+
 @pytest.mark.parametrize("body, reason", [
     ('{"lastUpdateId":5,"bids":[["1","2"]],"asks":[]}', None),
     ('{"lastUpdateId":5,"bids":[],"asks":[]}\n', None),
