@@ -66,7 +66,8 @@ def merge_into_state(spark: SparkSession, state: str, files: DataFrame, epoch: i
     sinks.write_plain(rows, f"{state}/_staged/epoch={epoch}")
     rows = spark.read.parquet(f"{state}/_staged/epoch={epoch}")
     touched = rows.select(*LEVEL_KEY).distinct()
-    merged = history.merge_batch(current.join(touched, LEVEL_KEY, "left_semi"), rows.select(*BOOK_COLUMNS))
+    merged = history.merge_batch(current.join(touched, LEVEL_KEY, "left_semi"), rows.select(*BOOK_COLUMNS),
+                                 stored_input=True)
     sinks.write_plain(merged, f"{state}/_merged/epoch={epoch}")
     merged = spark.read.parquet(f"{state}/_merged/epoch={epoch}")
     is_open = F.col("scd_to_date") == open_end()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from decimal import Decimal
 
+from ladderlake.operators import history
 from ladderlake.schemas import BOOK_LEVELS, DEPTH_FILES, LEVEL_HISTORY
 from ladderlake.streaming import book
 
@@ -29,3 +30,13 @@ def test_rows_sent_again_change_neither_book_nor_history(spark):
     assert levels == {(Decimal(10), Decimal(3), 9), (Decimal(11), Decimal(4), 7), (Decimal(12), Decimal(1), 7)}
     versions = sorted((r.price, r.last_update_id, r.quantity) for r in book.read_state_history(spark, f"{folder}/state").collect())
     assert versions == [(10, 5, 1), (10, 7, 2), (10, 9, 3), (11, 7, 4), (12, 7, 1)]
+
+
+def test_stored_rows_are_not_stored_again_to_be_merged(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    book.init_state(spark, folder, spark.createDataFrame([], BOOK_LEVELS), spark.createDataFrame([], LEVEL_HISTORY))
+    copied = []
+    monkeypatch.setattr(history, "materialize", lambda df: copied.append(df) or df)
+    book.merge_into_state(spark, folder, spark.createDataFrame([row(1, "10", "1", 5), row(1, "10", "2", 7)], DEPTH_FILES), 0)
+    assert sorted(r.last_update_id for r in book.read_state_history(spark, folder).collect()) == [5, 7]
+    assert not copied
