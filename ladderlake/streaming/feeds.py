@@ -35,7 +35,7 @@ def run_feed_stream(spark: SparkSession, landing: str, thresholds: DataFrame, ou
         if batch.isEmpty():
             return
         new = first_landings(batch, f"{out}/landed", batch_id)
-        classified = messages.classify_messages(new, th).persist()  # parsed once for all outputs
+        classified = messages.classify_messages(new, th, distinct=False).persist()  # parsed once for all outputs
         try:
             write_feed_tables(classified, th, f"{out}/epoch={batch_id}")
         finally:
