@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ladderlake.operators import updates
 from ladderlake.plans import loads
 from ladderlake.plans.jobs import bag_difference
+from ladderlake.schemas import TABLES
 from ladderlake.sources.tables import read_table
 
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
@@ -90,6 +91,33 @@ def test_loads_in_instalments_match_file_by_file(spark, odd, tmp_path):
     assert [logs[3].count(), *(spark.read.schema(stored.schema).parquet(f"{last}/{part}").count() for part in ("open", "closed"))] == [0, 0, 0]
 
 
+def test_files_out_of_order_take_no_further_merges(spark, tmp_path):
+    """Made-up files whose ids go back from file to file, read in batches far smaller than a level."""
+    row = "l2_AUSDT_{:02d}.feather", "AUSDT", "ASK", "1.0"
+    rising, falling = [], []
+    for n in range(12):
+        for k in range(3):
+            rest = (str((n * k + n) % 4 + 1), "2026-03-05 10:00:00,000")
+            rising.append((row[0].format(n), *row[1:], *rest, 10 * n + k, 1000 * n + k))
+            falling.append((row[0].format(n), *row[1:], *rest, 7 * (n % 5) + 2 * k + n // 5, 1000 * n + k))
+    nothing = [spark.createDataFrame([], TABLES[name]) for name in ("book_levels", "level_history")]
+    jobs = {}
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        for name, rows in {"rising": rising, "falling": falling}.items():
+            files = spark.createDataFrame(rows, TABLES["depth_files"])
+            want, _ = file_by_file([], [r.asDict() for r in updates.update_rows(files).collect()])
+            spark.sparkContext.setJobGroup(f"{tmp_path}/{name}", name)
+            loads.load_files(spark, files, f"{tmp_path}/{name}", None, *nothing)
+            jobs[name] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{tmp_path}/{name}"))
+            assert Counter(tuple(r[f] for f in FIELDS) for r in loads.loaded_history(spark, f"{tmp_path}/{name}").collect()) == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs["falling"] <= jobs["rising"] + 5
+
+
 def test_bag_difference_counts_copies_and_nulls_in_one_pass(spark):
     left = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "c")], "n int, t string")
     right = spark.createDataFrame([(1, "a"), (2, None), (4, None), (4, None)], "n int, t string")
