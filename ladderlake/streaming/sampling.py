@@ -83,14 +83,19 @@ def sample_depth_min_gap_stream(classified_stream: DataFrame, every_seconds: int
 
         (ticker,) = key
         last, kept, last_seq = state.get if state.exists else (None, 0, None)
-        landed = _new_rows(pdfs, last_seq)
-        out = []
-        for us, seq in sorted((us, seq) for seq, us in landed):
-            if last is None or us - last >= every:
-                last, kept = us, kept + 1
-                out.append((ticker, seq, us, kept))
+        landed = pd.concat(list(pdfs))[["recv_us", "recv_seq"]].drop_duplicates()
+        if last_seq is not None:
+            landed = landed[landed["recv_seq"] > last_seq]
+        landed = landed.sort_values(["recv_us", "recv_seq"])
+        times, seqs, out = landed["recv_us"].to_numpy(), landed["recv_seq"].to_numpy(), []
+        # times are in order, so each search goes straight to the next kept message, past all that lie too close
+        at = 0 if last is None else int(times.searchsorted(last + every))
+        while at < len(times):
+            last, kept = int(times[at]), kept + 1
+            out.append((ticker, int(seqs[at]), last, kept))
+            at = max(at + 1, int(times.searchsorted(last + every)))
         if last is not None:
-            state.update((last, kept, max([seq for seq, _ in landed], default=last_seq)))
+            state.update((last, kept, int(seqs.max()) if len(seqs) else last_seq))
         yield pd.DataFrame(out, columns=["ticker", "recv_seq", "recv_us", "kept_no"])
 
     kept = depth.groupBy("ticker").applyInPandasWithState(
